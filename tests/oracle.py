@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -20,18 +21,20 @@ def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _normal(value):
-    if value is None:
+    if value is None or value is pd.NaT:
         return None
+    if isinstance(value, np.generic):
+        value = value.item()
     if isinstance(value, float) and math.isnan(value):
         return None
     if isinstance(value, pd.Timestamp):
         if value.tzinfo is not None:
             value = value.tz_convert("UTC").tz_localize(None)
         return value.to_pydatetime()
-    if hasattr(value, "tolist"):
-        return tuple(value.tolist())
+    if isinstance(value, np.ndarray):
+        return tuple(_normal(v) for v in value.tolist())
     if isinstance(value, list):
-        return tuple(value)
+        return tuple(_normal(v) for v in value)
     return value
 
 
@@ -43,7 +46,7 @@ def rows(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((v is None, "" if v is None else repr(v) if isinstance(v, float) else v) for v in row)
+    return tuple((v is None, "" if v is None else repr(v)) for v in row)
 
 
 def close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
