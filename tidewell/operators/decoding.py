@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from tidewell.functions.random import hashed_uniform
 from tidewell.functions.text import strip_white_space, words
-from tidewell.session import run_folder
+from tidewell.session import materialize, run_folder
 
 # Start context and end token of every sequence.
 BOS, EOS = "<bos>", "<eos>"
@@ -247,7 +247,7 @@ def run_loop(
     step: Callable[[DataFrame, int], DataFrame],
     max_steps: int,
     label: str,
-    settle_every: int = 4,
+    settle_every: int = 6,
 ) -> DataFrame:
     """Apply ``step`` to the rows not yet ``done`` until none remain or ``max_steps`` pass.
 
@@ -306,7 +306,8 @@ def greedy_decode(
     Without sequence-dependent rules the best token depends only on the last word, so the
     model is reduced to one row per context before the loop.
     """
-    best = best_per_context(model)
+    spark = prompt_tokens.sparkSession
+    best = materialize(best_per_context(model), f"{run_folder(spark, label)}/best")
 
     def step(live: DataFrame, _: int) -> DataFrame:
         return _advance(candidates(live, best, how="left"), max_length)
@@ -433,7 +434,10 @@ def beam_decode(
         m = _fresh_model(model)
         cond = ~F.col("ended") & (F.col("_last") == F.col("_context"))
         if no_repeat_ngram:
-            cond = cond & ~F.array_contains(banned_next(no_repeat_ngram), F.col("token"))
+            # The barred tokens depend only on the hypothesis, so they are computed once
+            # per hypothesis rather than once per candidate.
+            with_last = with_last.withColumn("_banned", banned_next(no_repeat_ngram))
+            cond = cond & ~F.array_contains(F.col("_banned"), F.col("token"))
         joined = with_last.join(m, cond, "left")
         grown = _advance(joined, max_length).withColumnRenamed("done", "ended")
         return rank_and_settle(grown)
