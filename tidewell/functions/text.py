@@ -19,7 +19,12 @@ WHITE_SPACE = (
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
 )
 
-_STRIP = f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$"
+# The same characters as a plain string, for Spark's set-based trim.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 _FIRST_TOKEN = f"^[^{WHITE_SPACE}]+"
 _WORD = "[a-z]+"
 
@@ -29,8 +34,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_white_space(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), _STRIP, "")
+    """Remove leading and trailing Unicode white space (a set-based trim, no regex)."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:
