@@ -53,6 +53,25 @@ def test_polynomial_fit_matches_numpy(spark, data_root, folder):
     assert np.allclose([got.theta0, got.theta1, got.theta2], want, rtol=1e-7, atol=1e-9)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_polynomial_predictions_match_numpy(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    xy = _examples(data_dir)
+    design = np.column_stack([np.ones(len(xy)), xy[:, 0], xy[:, 0] ** 2])
+    theta, *_ = np.linalg.lstsq(design, xy[:, 1], rcond=None)
+    path = os.path.join(data_dir, "training_points.parquet")
+    points = duckdb.sql(f"SELECT DISTINCT point_id, x, y FROM '{path}' WHERE x IS NOT NULL").fetchall()
+    got = {r.point_id: r for r in plans.polynomial_predictions(spark, data_dir).collect()}
+    assert len(got) == len(points)
+    for pid, x, y in points:
+        want = theta[0] + theta[1] * x + theta[2] * x * x
+        assert got[pid].prediction == pytest.approx(want, rel=1e-7, abs=1e-7)
+        if y is None:
+            assert got[pid].residual is None
+        else:
+            assert got[pid].residual == pytest.approx(y - want, rel=1e-6, abs=1e-6)
+
+
 def test_worked_example(spark):
     # Four points on y = 5 + x^2 at x = 0..3.
     pts = spark.createDataFrame(
@@ -123,13 +142,23 @@ def test_stochastic_and_minibatch_reduce_cost(spark, sf_medium):
 
 def test_descent_history_is_independent_of_partitioning(spark, sf_medium):
     scaled, sm = plans._scaled(spark, sf_medium)
-    a = descent.stochastic_descent(scaled, sm, (0.0, 0.0), 0.1, 50, shards=4)
-    b = descent.stochastic_descent(scaled.repartition(7), sm, (0.0, 0.0), 0.1, 50, shards=4)
+    a = descent.stochastic_descent(scaled, sm, (0.0, 0.0), 0.1, 50, shard_size=2000)
+    b = descent.stochastic_descent(scaled.repartition(7), sm, (0.0, 0.0), 0.1, 50, shard_size=2000)
     assert _flat(a) == pytest.approx(_flat(b))
     c = descent.minibatch_descent(scaled.repartition(3), sm, (0.0, 0.0), 0.1, 50)
     d = descent.minibatch_descent(scaled, sm, (0.0, 0.0), 0.1, 50)
     assert _flat(c) == pytest.approx(_flat(d))
 
 
+def test_copies_of_one_example_spread_over_shards(spark):
+    # One example repeated 10,000 times next to two others: every copy is walked once.
+    rows = [(1, 0.5, 1.0)] * 10_000 + [(2, -1.0, -1.0), (3, 1.0, 0.0)]
+    scaled = spark.createDataFrame(rows, "point_id long, x_std double, y_std double")
+    spread = descent.spread_copies(scaled, 0, 10, "point_id", "x_std", "y_std")
+    assert spread.count() == 10_002
+    sizes = [r["count"] for r in spread.groupBy("_shard").count().collect()]
+    assert max(sizes) < 2_000
+
+
 def _flat(history):
     return [v for row in history for v in row]

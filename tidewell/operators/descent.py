@@ -18,7 +18,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tidewell.operators.regression import LineMoments
 
@@ -100,9 +99,35 @@ def learning_rate_sweep(
     return out
 
 
-def _shard_and_order(df: DataFrame, seed: int, shards: int, id_col: str) -> DataFrame:
-    return df.withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(shards))).withColumn(
-        "_order", F.xxhash64(F.lit(seed + 1), F.col(id_col))
+# Copies of one example are expanded in chunks of this many rows, so an example repeated
+# a billion times is spread over many tasks instead of being expanded by one.
+COPY_CHUNK = 4096
+
+
+def spread_copies(
+    scaled: DataFrame, seed: int, shards: int, id_col: str, xs: str, ys: str
+) -> DataFrame:
+    """One row per example copy with a shard and a walk order derived from its key.
+
+    Copies are counted by a partial aggregation, expanded chunk by chunk after a shuffle of
+    the (few) chunk rows, and each copy is hashed to a shard on its own, so a hot example
+    cannot overload one shard.  Shard and order depend only on the data and ``seed``, not
+    on how the input is partitioned.
+    """
+    distinct = scaled.groupBy(id_col, xs, ys).agg(F.count(F.lit(1)).alias("_copies"))
+    last_chunk = F.floor((F.col("_copies") - 1) / F.lit(COPY_CHUNK))
+    chunks = distinct.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
+    spread = chunks.repartition(id_col, "_chunk")
+    first = F.col("_chunk") * F.lit(COPY_CHUNK)
+    last = F.least(first + F.lit(COPY_CHUNK), F.col("_copies")) - 1
+    copies = spread.withColumn("_k", F.explode(F.sequence(first, last)))
+    return copies.select(
+        xs,
+        ys,
+        F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col("_k")), F.lit(shards)).alias("_shard"),
+        F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col("_k")).alias("_order"),
+        F.col(id_col).alias("_id"),
+        F.col("_k"),
     )
 
 
@@ -112,49 +137,49 @@ def stochastic_descent(
     theta: tuple[float, float],
     alpha: float,
     max_iter: int,
-    shards: int = 8,
     seed: int = 0,
+    shard_size: int | None = None,
     id_col: str = "point_id",
     xs: str = "x_std",
     ys: str = "y_std",
 ) -> list[tuple[int, float, float, float]]:
-    """One example per update, run independently in ``shards`` hashed shards and averaged.
+    """One example per update, in one pass over every example, by parameter mixing.
 
-    Each shard walks its examples in a seeded hash order (cycling when it has fewer than
-    ``max_iter``), updating after every example; iteration t reports the mean of the
-    shards' parameters after t updates (parameter mixing) and its cost over all examples.
-    A shard needs only its first ``max_iter`` examples, kept by a per-shard top-k that
-    Spark applies before the shuffle, so no task holds more than ``max_iter`` rows of a shard.
+    The examples are hashed into about m / ``shard_size`` shards (``shard_size`` defaults
+    to ``max_iter``), so a shard holds about ``max_iter`` examples.  Each shard starts at
+    ``theta`` and walks its examples in a seeded hash order, updating after every example.
+    Iteration t reports the mean over shards of the parameters after a fraction t /
+    max_iter of each shard's walk (about t updates) and its cost over all examples.
     """
     t_start = (float(theta[0]), float(theta[1]))
-    keyed = _shard_and_order(scaled.select(id_col, xs, ys), seed, shards, id_col)
-    w = Window.partitionBy("_shard").orderBy("_order", id_col)
-    walk = keyed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= max_iter)
+    size = int(shard_size or max_iter)
+    shards = max(1, int(math.ceil(sm.m / size))) if sm.m else 1
+    keyed = spread_copies(scaled, seed, shards, id_col, xs, ys)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_rank")
+        pdf = pdf.sort_values(["_order", "_id", "_k"])
         x = pdf[xs].to_numpy(dtype=float)
         y = pdf[ys].to_numpy(dtype=float)
         n = len(x)
+        walk0 = np.empty(n + 1)
+        walk1 = np.empty(n + 1)
         t0, t1 = t_start
-        out_t0 = np.empty(max_iter + 1)
-        out_t1 = np.empty(max_iter + 1)
-        out_t0[0], out_t1[0] = t0, t1
+        walk0[0], walk1[0] = t0, t1
         with np.errstate(all="ignore"):
-            for it in range(max_iter):
-                k = it % n
+            for k in range(n):
                 r = t0 + t1 * x[k] - y[k]
                 t0, t1 = t0 - alpha * r, t1 - alpha * r * x[k]
-                out_t0[it + 1], out_t1[it + 1] = t0, t1
+                walk0[k + 1], walk1[k + 1] = t0, t1
+        at = np.minimum(n, np.rint(np.arange(max_iter + 1) * n / max_iter).astype(np.int64))
         return pd.DataFrame(
             {
                 "iteration": np.arange(max_iter + 1, dtype=np.int32),
-                "theta0": out_t0,
-                "theta1": out_t1,
+                "theta0": walk0[at],
+                "theta1": walk1[at],
             }
         )
 
-    per_shard = walk.groupBy("_shard").applyInPandas(
+    per_shard = keyed.groupBy("_shard").applyInPandas(
         run, "iteration int, theta0 double, theta1 double"
     )
     mixed = per_shard.groupBy("iteration").agg(

@@ -25,8 +25,8 @@ SWEEP_ALPHAS = [0.001, 0.01, 0.1, 1.0, 2.5]
 SWEEP_ITERATIONS = [5, 50, 1000]
 # Start of the side-by-side comparison of the three descent variants.
 COMPARE_START = (-3.0, 2.0)
-# Shards of stochastic descent and the seed of the example order.
-SGD_SHARDS, DESCENT_SEED = 8, 0
+# Seed of the example order in stochastic and mini-batch descent.
+DESCENT_SEED = 0
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +110,23 @@ def polynomial_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([tuple(theta)], "theta0 double, theta1 double, theta2 double")
 
 
+def polynomial_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prediction and residual of every distinct point with an x under the fitted quadratic."""
+    points = _points(spark, data_dir)
+    t0, t1, t2 = regression.fit_polynomial(points, "x", "y", degree=2)
+    x = F.col("x")
+    prediction = F.lit(t0) + F.lit(t1) * x + F.lit(t2) * x * x
+    return (
+        points.where(x.isNotNull())
+        .dropDuplicates(["point_id"])
+        .select(
+            "point_id",
+            prediction.alias("prediction"),
+            (F.col("y") - prediction).alias("residual"),
+        )
+    )
+
+
 def fitted_line_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted line's predictions at the smallest and largest x."""
     mo = _moments(spark, data_dir)
@@ -192,10 +209,11 @@ def _scaled(spark: SparkSession, data_dir: str):
 
 
 def stochastic_gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single-example updates from (0, 0), alpha 0.1, 1,000 iterations, in hashed shards."""
+    """Single-example updates from (0, 0), alpha 0.1, 1,000 iterations: one pass over all
+    examples in hashed shards of about 1,000, averaged."""
     scaled, sm = _scaled(spark, data_dir)
     rows = descent.stochastic_descent(
-        scaled, sm, DESCENT_START, DESCENT_ALPHA, DESCENT_ITERATIONS, SGD_SHARDS, DESCENT_SEED
+        scaled, sm, DESCENT_START, DESCENT_ALPHA, DESCENT_ITERATIONS, seed=DESCENT_SEED
     )
     return _history(spark, rows)
 
@@ -215,7 +233,7 @@ def compare_descent_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     curves = {
         "batch": descent.batch_descent(sm, COMPARE_START, DESCENT_ALPHA, DESCENT_ITERATIONS),
         "stochastic": descent.stochastic_descent(
-            scaled, sm, COMPARE_START, DESCENT_ALPHA, DESCENT_ITERATIONS, SGD_SHARDS, DESCENT_SEED
+            scaled, sm, COMPARE_START, DESCENT_ALPHA, DESCENT_ITERATIONS, seed=DESCENT_SEED
         ),
         "minibatch": descent.minibatch_descent(
             scaled, sm, COMPARE_START, DESCENT_ALPHA, DESCENT_ITERATIONS, seed=DESCENT_SEED
