@@ -171,6 +171,21 @@ def _fresh_model(model: DataFrame) -> DataFrame:
     )
 
 
+def ranked_model(model: DataFrame, folder: str) -> DataFrame:
+    """The model with each token's ``rank`` in its context (prob descending, then token),
+    written once so every decoding step scans it."""
+    return materialize(model.withColumn("rank", _ranked(model)), f"{folder}/ranked-model")
+
+
+def _fresh_ranked(ranked: DataFrame) -> DataFrame:
+    return ranked.select(
+        F.col("context").alias("_context"),
+        F.col("token").alias("token"),
+        F.col("prob").alias("prob"),
+        F.col("rank").alias("_rank"),
+    )
+
+
 def banned_next(n: int = 2) -> Column:
     """Tokens that would repeat an n-gram of ``tokens``: for each earlier occurrence of the
     last n-1 words, the word that followed it."""
@@ -252,8 +267,9 @@ def run_loop(
     """Apply ``step`` to the rows not yet ``done`` until none remain or ``max_steps`` pass.
 
     ``step`` must leave rows that are already ``done`` unchanged, since rows finishing in
-    the middle of a burst of steps stay in it until the next write.  Every ``settle_every`` steps the rows are written to the shared checkpoint folder;
-    finished rows stay there and only live rows continue.
+    the middle of a burst of steps stay in it until the next write.  Every
+    ``settle_every`` steps the rows are written to the shared checkpoint folder; finished
+    rows stay there and only live rows continue.
     """
     spark = start.sparkSession
     folder = run_folder(spark, label)
@@ -329,20 +345,42 @@ def greedy_decode_penalized(
     label: str = "greedy-penalized",
 ) -> DataFrame:
     """Greedy decoding where ln(prob) of tokens already in the sequence is multiplied by
-    ``penalty``; the reported log_prob uses the unpenalized prob."""
+    ``penalty``; the reported log_prob uses the unpenalized prob.
+
+    Only the first 1 + len(tokens) successors by prob can win: a penalized token never
+    overtakes an unpenalized one ranked above it, and at most len(tokens) successors are
+    penalized.  The join keeps just those, instead of every successor.
+    """
+    spark = prompt_tokens.sparkSession
+    ranked = ranked_model(model, run_folder(spark, label))
 
     def step(live: DataFrame, _: int) -> DataFrame:
-        joined = penalize_repetition(candidates(live, model, how="left"), penalty)
-        return _advance(_pick_best(joined, "score"), max_length)
+        with_last = live.withColumn("_last", F.element_at("tokens", -1))
+        cond = (
+            ~F.col("done")
+            & (F.col("_last") == F.col("_context"))
+            & (F.col("_rank") <= F.size("tokens") + 1)
+        )
+        joined = with_last.join(_fresh_ranked(ranked), cond, "left")
+        scored = penalize_repetition(joined, penalty)
+        return _advance(_pick_best(scored, "score"), max_length)
 
     start = start_sequences(prompt_tokens, max_length)
     return _finish(run_loop(start, step, _steps_needed(prompt_tokens, max_length), label))
 
 
-def sampling_table(distribution: DataFrame, listed: DataFrame) -> DataFrame:
+# Each context's [0, 1) range is cut into this many buckets, so a uniform draw is looked up
+# by (context, bucket) instead of scanning every successor of the context.
+SAMPLING_BUCKETS = 64
+
+
+def sampling_table(
+    distribution: DataFrame, listed: DataFrame, buckets: int = SAMPLING_BUCKETS
+) -> DataFrame:
     """Cumulative ranges [lo, hi) of each context's sampling distribution, with the listed
     probability of each token kept for scoring.  The last range of a context is open-ended
-    so every uniform draw lands in exactly one row."""
+    so every uniform draw lands in exactly one row.  Each row is repeated for every
+    bucket of width 1 / ``buckets`` its range overlaps."""
     ctx = Window.partitionBy("context")
     ordered = ctx.orderBy(F.desc("prob"), F.asc("token"))
     hi = F.sum("prob").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -355,13 +393,16 @@ def sampling_table(distribution: DataFrame, listed: DataFrame) -> DataFrame:
         ).alias("lo"),
         F.when(last, F.lit(2.0)).otherwise(hi).alias("hi"),
     )
+    first_bucket = F.least(F.floor(F.col("lo") * buckets), F.lit(buckets - 1))
+    last_bucket = F.least(F.floor(F.col("hi") * buckets), F.lit(buckets - 1))
+    ranges = ranges.withColumn("bucket", F.explode(F.sequence(first_bucket, last_bucket)))
     listed_prob = listed.select(
         F.col("context").alias("l_context"), F.col("token").alias("l_token"), F.col("prob")
     )
     return ranges.join(
         listed_prob,
         (ranges["context"] == listed_prob["l_context"]) & (ranges["token"] == listed_prob["l_token"]),
-    ).select("context", "token", "lo", "hi", "prob")
+    ).select("context", "token", "lo", "hi", "bucket", "prob")
 
 
 def sample_decode(
@@ -385,11 +426,15 @@ def sample_decode(
             F.col("token").alias("token"),
             F.col("lo").alias("_lo"),
             F.col("hi").alias("_hi"),
+            F.col("bucket").alias("_bucket"),
             F.col("prob").alias("prob"),
         )
+        buckets = F.least(F.floor(F.col("_u") * SAMPLING_BUCKETS), F.lit(SAMPLING_BUCKETS - 1))
+        with_u = with_u.withColumn("_u_bucket", buckets)
         cond = (
             ~F.col("done")
             & (F.col("_last") == F.col("_context"))
+            & (F.col("_u_bucket") == F.col("_bucket"))
             & (F.col("_u") >= F.col("_lo"))
             & (F.col("_u") < F.col("_hi"))
         )
@@ -419,6 +464,8 @@ def beam_decode(
     its last word has no allowed successor.  Returns ``seq_no`` = rank, 1 being the best.
     """
     by_prompt = Window.partitionBy("prompt_id")
+    spark = prompt_tokens.sparkSession
+    ranked = ranked_model(model, run_folder(spark, label))
 
     def rank_and_settle(pool: DataFrame) -> DataFrame:
         ranked = pool.withColumn(
@@ -430,15 +477,23 @@ def beam_decode(
     def step(live: DataFrame, _: int) -> DataFrame:
         # Ended hypotheses join nothing and come back unchanged; open ones whose last
         # word has no allowed successor end as they are.
+        # A hypothesis contributes at most num_beams extensions, so only its num_beams
+        # likeliest allowed successors are joined: ranks up to num_beams plus the number
+        # of barred tokens.
         with_last = live.withColumn("_last", F.element_at("tokens", -1))
-        m = _fresh_model(model)
         cond = ~F.col("ended") & (F.col("_last") == F.col("_context"))
         if no_repeat_ngram:
             # The barred tokens depend only on the hypothesis, so they are computed once
             # per hypothesis rather than once per candidate.
             with_last = with_last.withColumn("_banned", banned_next(no_repeat_ngram))
-            cond = cond & ~F.array_contains(F.col("_banned"), F.col("token"))
-        joined = with_last.join(m, cond, "left")
+            cond = (
+                cond
+                & (F.col("_rank") <= F.size("_banned") + num_beams)
+                & ~F.array_contains(F.col("_banned"), F.col("token"))
+            )
+        else:
+            cond = cond & (F.col("_rank") <= num_beams)
+        joined = with_last.join(_fresh_ranked(ranked), cond, "left")
         grown = _advance(joined, max_length).withColumnRenamed("done", "ended")
         return rank_and_settle(grown)
 
