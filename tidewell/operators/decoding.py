@@ -240,21 +240,25 @@ def start_sequences(prompt_tokens: DataFrame, max_length: int, copies: int = 1)
     )
 
 
-def _advance(chosen: DataFrame, max_length: int) -> DataFrame:
-    """Apply the chosen ``token`` (null: nothing to choose, which ends the hypothesis)."""
+def _advance_columns(max_length: int, done_name: str = "done", keep_seq_no: bool = True) -> list[Column]:
+    """Columns applying the chosen ``token`` to each hypothesis (null: nothing to choose,
+    which ends it).  Built once per decoder and reused by every step, since column
+    expressions are independent of the DataFrame they are applied to."""
     none = F.col("token").isNull()
     eos = F.col("token") == EOS
     tokens = F.when(none | eos, F.col("tokens")).otherwise(
         F.concat(F.col("tokens"), F.array(F.col("token")))
     )
     log_prob = F.when(none, F.col("log_prob")).otherwise(F.col("log_prob") + F.log(F.col("prob")))
-    return chosen.select(
-        "prompt_id",
-        "seq_no",
-        tokens.alias("tokens"),
-        log_prob.alias("log_prob"),
-        (none | eos | (F.size(tokens) >= max_length)).alias("done"),
-    )
+    done = none | eos | (F.size(tokens) >= max_length)
+    cols = [F.col("prompt_id")]
+    if keep_seq_no:
+        cols.append(F.col("seq_no"))
+    return cols + [tokens.alias("tokens"), log_prob.alias("log_prob"), done.alias(done_name)]
+
+
+def _last_word() -> Column:
+    return F.element_at(F.col("tokens"), -1).alias("_last")
 
 
 def run_loop(
@@ -320,23 +324,21 @@ def greedy_decode(
     """Append the likeliest next word until <eos>, ``max_length`` words or an unknown word.
 
     Without sequence-dependent rules the best token depends only on the last word, so the
-    model is reduced to one row per context before the loop.
+    model is reduced to one row per context, written once, before the loop.
     """
     spark = prompt_tokens.sparkSession
-    best = materialize(best_per_context(model), f"{run_folder(spark, label)}/best")
+    best = _fresh_model(materialize(best_per_context(model), f"{run_folder(spark, label)}/best"))
+    cond = ~F.col("done") & (F.col("_last") == F.col("_context"))
+    advance = _advance_columns(max_length)
+    last = _last_word()
 
     def step(live: DataFrame, _: int) -> DataFrame:
-        return _advance(candidates(live, best, how="left"), max_length)
+        return live.select("*", last).join(best, cond, "left").select(*advance)
 
     start = start_sequences(prompt_tokens, max_length)
     return _finish(run_loop(start, step, _steps_needed(prompt_tokens, max_length), label))
 
 
-def _pick_best(cands: DataFrame, score: str) -> DataFrame:
-    w = Window.partitionBy("prompt_id", "seq_no").orderBy(F.desc_nulls_last(score), F.asc("token"))
-    return cands.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-
-
 def greedy_decode_penalized(
     prompt_tokens: DataFrame,
     model: DataFrame,
@@ -352,18 +354,26 @@ def greedy_decode_penalized(
     penalized.  The join keeps just those, instead of every successor.
     """
     spark = prompt_tokens.sparkSession
-    ranked = ranked_model(model, run_folder(spark, label))
+    ranked = _fresh_ranked(ranked_model(model, run_folder(spark, label)))
+    cond = (
+        ~F.col("done")
+        & (F.col("_last") == F.col("_context"))
+        & (F.col("_rank") <= F.size("tokens") + 1)
+    )
+    logp = F.log(F.col("prob"))
+    seen = F.array_contains(F.col("tokens"), F.col("token"))
+    score = F.when(seen, logp * F.lit(penalty)).otherwise(logp).alias("_score")
+    order = Window.partitionBy("prompt_id", "seq_no").orderBy(
+        F.desc_nulls_last("_score"), F.asc("token")
+    )
+    pick = F.row_number().over(order).alias("_pick")
+    first = F.col("_pick") == 1
+    advance = _advance_columns(max_length)
+    last = _last_word()
 
     def step(live: DataFrame, _: int) -> DataFrame:
-        with_last = live.withColumn("_last", F.element_at("tokens", -1))
-        cond = (
-            ~F.col("done")
-            & (F.col("_last") == F.col("_context"))
-            & (F.col("_rank") <= F.size("tokens") + 1)
-        )
-        joined = with_last.join(_fresh_ranked(ranked), cond, "left")
-        scored = penalize_repetition(joined, penalty)
-        return _advance(_pick_best(scored, "score"), max_length)
+        joined = live.select("*", last).join(ranked, cond, "left")
+        return joined.select("*", score).select("*", pick).where(first).select(*advance)
 
     start = start_sequences(prompt_tokens, max_length)
     return _finish(run_loop(start, step, _steps_needed(prompt_tokens, max_length), label))
@@ -418,30 +428,29 @@ def sample_decode(
     The uniform draw of a step is a hash of (seed, prompt_id, seq_no, step), so results
     repeat for a seed on any cluster and copies of a prompt draw independently.
     """
+    ranges = table.select(
+        F.col("context").alias("_context"),
+        F.col("token").alias("token"),
+        F.col("lo").alias("_lo"),
+        F.col("hi").alias("_hi"),
+        F.col("bucket").alias("_bucket"),
+        F.col("prob").alias("prob"),
+    )
+    u_bucket = F.least(F.floor(F.col("_u") * SAMPLING_BUCKETS), F.lit(SAMPLING_BUCKETS - 1))
+    cond = (
+        ~F.col("done")
+        & (F.col("_last") == F.col("_context"))
+        & (F.col("_u_bucket") == F.col("_bucket"))
+        & (F.col("_u") >= F.col("_lo"))
+        & (F.col("_u") < F.col("_hi"))
+    )
+    advance = _advance_columns(max_length)
+    last = _last_word()
+
     def step(live: DataFrame, i: int) -> DataFrame:
-        u = hashed_uniform(seed, F.col("prompt_id"), F.col("seq_no"), F.lit(i))
-        with_u = live.withColumn("_last", F.element_at("tokens", -1)).withColumn("_u", u)
-        ranges = table.select(
-            F.col("context").alias("_context"),
-            F.col("token").alias("token"),
-            F.col("lo").alias("_lo"),
-            F.col("hi").alias("_hi"),
-            F.col("bucket").alias("_bucket"),
-            F.col("prob").alias("prob"),
-        )
-        buckets = F.least(F.floor(F.col("_u") * SAMPLING_BUCKETS), F.lit(SAMPLING_BUCKETS - 1))
-        with_u = with_u.withColumn("_u_bucket", buckets)
-        cond = (
-            ~F.col("done")
-            & (F.col("_last") == F.col("_context"))
-            & (F.col("_u_bucket") == F.col("_bucket"))
-            & (F.col("_u") >= F.col("_lo"))
-            & (F.col("_u") < F.col("_hi"))
-        )
-        chosen = with_u.join(ranges, cond, "left").select(
-            "prompt_id", "seq_no", "tokens", "log_prob", "done", "token", "prob"
-        )
-        return _advance(chosen, max_length)
+        u = hashed_uniform(seed, F.col("prompt_id"), F.col("seq_no"), F.lit(i)).alias("_u")
+        drawn = live.select("*", last, u).select("*", u_bucket.alias("_u_bucket"))
+        return drawn.join(ranges, cond, "left").select(*advance)
 
     start = start_sequences(prompt_tokens, max_length, copies)
     return _finish(run_loop(start, step, _steps_needed(prompt_tokens, max_length), label))
@@ -462,40 +471,35 @@ def beam_decode(
     probability (ties: smaller tokens array).  A prompt leaves the loop once all its kept
     hypotheses have ended.  A hypothesis ends on <eos>, at ``max_length`` words, or when
     its last word has no allowed successor.  Returns ``seq_no`` = rank, 1 being the best.
+
+    A hypothesis contributes at most ``num_beams`` extensions, so only its ``num_beams``
+    likeliest allowed successors are joined: ranks up to ``num_beams`` plus the number of
+    barred tokens.  Ended hypotheses join nothing and come back unchanged.
     """
-    by_prompt = Window.partitionBy("prompt_id")
     spark = prompt_tokens.sparkSession
-    ranked = ranked_model(model, run_folder(spark, label))
-
-    def rank_and_settle(pool: DataFrame) -> DataFrame:
-        ranked = pool.withColumn(
-            "seq_no",
-            F.row_number().over(by_prompt.orderBy(F.desc("log_prob"), F.asc("tokens"))).cast("int"),
-        ).where(F.col("seq_no") <= num_beams)
-        return ranked.withColumn("done", F.min(F.col("ended").cast("int")).over(by_prompt) == 1)
+    ranked = _fresh_ranked(ranked_model(model, run_folder(spark, label)))
+    by_prompt = Window.partitionBy("prompt_id")
+    cond = ~F.col("ended") & (F.col("_last") == F.col("_context"))
+    extra = [_last_word()]
+    if no_repeat_ngram:
+        # Barred tokens depend only on the hypothesis: computed once per hypothesis.
+        extra.append(banned_next(no_repeat_ngram).alias("_banned"))
+        cond = (
+            cond
+            & (F.col("_rank") <= F.size("_banned") + num_beams)
+            & ~F.array_contains(F.col("_banned"), F.col("token"))
+        )
+    else:
+        cond = cond & (F.col("_rank") <= num_beams)
+    advance = _advance_columns(max_length, done_name="ended", keep_seq_no=False)
+    rank = F.row_number().over(by_prompt.orderBy(F.desc("log_prob"), F.asc("tokens")))
+    seq_no = rank.cast("int").alias("seq_no")
+    kept = F.col("seq_no") <= num_beams
+    settled = (F.min(F.col("ended").cast("int")).over(by_prompt) == 1).alias("done")
 
     def step(live: DataFrame, _: int) -> DataFrame:
-        # Ended hypotheses join nothing and come back unchanged; open ones whose last
-        # word has no allowed successor end as they are.
-        # A hypothesis contributes at most num_beams extensions, so only its num_beams
-        # likeliest allowed successors are joined: ranks up to num_beams plus the number
-        # of barred tokens.
-        with_last = live.withColumn("_last", F.element_at("tokens", -1))
-        cond = ~F.col("ended") & (F.col("_last") == F.col("_context"))
-        if no_repeat_ngram:
-            # The barred tokens depend only on the hypothesis, so they are computed once
-            # per hypothesis rather than once per candidate.
-            with_last = with_last.withColumn("_banned", banned_next(no_repeat_ngram))
-            cond = (
-                cond
-                & (F.col("_rank") <= F.size("_banned") + num_beams)
-                & ~F.array_contains(F.col("_banned"), F.col("token"))
-            )
-        else:
-            cond = cond & (F.col("_rank") <= num_beams)
-        joined = with_last.join(_fresh_ranked(ranked), cond, "left")
-        grown = _advance(joined, max_length).withColumnRenamed("done", "ended")
-        return rank_and_settle(grown)
+        grown = live.select("*", *extra).join(ranked, cond, "left").select(*advance)
+        return grown.select("*", seq_no).where(kept).select("*", settled)
 
     start = start_sequences(prompt_tokens, max_length).withColumn("ended", F.col("done"))
     start = start.select("prompt_id", "seq_no", "tokens", "log_prob", "ended", "done")
