@@ -1,4 +1,4 @@
-"""Plain-Python decoders used as brute-force references in tests (one prompt at a time)."""
+"""Plain-Python decoders used as brute-force versions in tests (one prompt at a time)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Decoding jobs against plain-Python references and the worked example."""
+"""Decoding jobs against plain-Python brute-force versions and the worked example."""
 
 import math
 import os
@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tests import decoding_reference as ref
+from tests import brute_force_decoders as ref
 from tidewell.operators import decoding
 from tidewell.plans import decoding as plans
 
