@@ -190,6 +190,12 @@ def banned_next(n: int = 2) -> Column:
     """Tokens that would repeat an n-gram of ``tokens``: for each earlier occurrence of the
     last n-1 words, the word that followed it."""
     size = F.size("tokens")
+    if n == 2:
+        # Word pairs: the words that followed earlier occurrences of the last word.
+        last = F.element_at("tokens", -1)
+        before_last = F.sequence(F.lit(1), F.greatest(size - 1, F.lit(1)))
+        hits = F.filter(before_last, lambda i: (i < size) & (F.element_at("tokens", i) == last))
+        return F.transform(hits, lambda i: F.element_at("tokens", i + 1))
     suffix = F.slice("tokens", F.greatest(size - (n - 2), F.lit(1)), n - 1)
     starts = F.sequence(F.lit(1), F.greatest(size - (n - 1), F.lit(1)))
     hits = F.filter(
