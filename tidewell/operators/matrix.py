@@ -26,10 +26,11 @@ def row_dot(df: DataFrame, a: str, b: str, out: str = "dot") -> DataFrame:
 
 
 def check_cells_shape(cells: DataFrame, n_rows: int | None, n_cols: int, name: str) -> None:
-    """Fail unless every cell lies inside the declared shape (``n_rows`` None: any row)."""
-    outside = (F.col("j") < 0) | (F.col("j") >= n_cols) | (F.col("i") < 0)
+    """Fail unless every cell lies inside the declared shape (``n_rows`` None: rows are
+    not declared, only the column range is checked)."""
+    outside = (F.col("j") < 0) | (F.col("j") >= n_cols)
     if n_rows is not None:
-        outside = outside | (F.col("i") >= n_rows)
+        outside = outside | (F.col("i") < 0) | (F.col("i") >= n_rows)
     if cells.where(outside).limit(1).count() > 0:
         shape = f"{n_rows if n_rows is not None else 'any'} x {n_cols}"
         raise ShapeError(f"matrix {name} has cells outside its declared shape {shape}")
