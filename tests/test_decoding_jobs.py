@@ -164,3 +164,34 @@ def test_next_token_table_matches_python(spark, data_root):
     for key, n in counts.items():
         assert got[key][0] == n
         assert got[key][1] == pytest.approx(n / totals[key[0]])
+
+
+def test_edge_prompts(spark):
+    # Made-up prompts for the test: a 55-word prompt, an unknown last word, no words.
+    model = spark.createDataFrame(
+        [("a", "b", 0.6), ("a", "<eos>", 0.4), ("b", "a", 1.0)],
+        "context string, token string, prob double",
+    )
+    long_prompt = ["a", "b"] * 27 + ["a"]
+    prompts = spark.createDataFrame(
+        [(1, long_prompt), (2, ["a", "zzz"]), (3, []), (4, ["b"])],
+        "prompt_id long, tokens array<string>",
+    )
+    for decoded in (
+        decoding.greedy_decode(prompts, model, max_length=50),
+        decoding.beam_decode(prompts, model, num_beams=2, max_length=50).where("seq_no = 1"),
+    ):
+        got = {r.prompt_id: (list(r.tokens), r.log_prob) for r in decoded.collect()}
+        assert set(got) == {1, 2, 4}
+        assert got[1] == (long_prompt, 0.0)
+        assert got[2] == (["a", "zzz"], 0.0)
+        assert len(got[4][0]) == 50 or got[4][0][-1] in {"a", "b"}
+    greedy = {r.prompt_id: list(r.tokens) for r in decoding.greedy_decode(prompts, model, max_length=5).collect()}
+    assert greedy[4] == ["b", "a", "b", "a", "b"]
+    no_repeat = decoding.beam_decode(prompts, model, num_beams=2, max_length=50, no_repeat_ngram=2)
+    best = {r.prompt_id: (list(r.tokens), r.log_prob) for r in no_repeat.where("seq_no = 1").collect()}
+    # "b a b" cannot go on: its only successor would repeat the pair (b, a), so it ends
+    # as it stands and beats "b a" followed by the end marker.
+    assert best[4][0] == ["b", "a", "b"]
+    assert best[4][1] == pytest.approx(math.log(1.0) + math.log(0.6))
+    assert ref.beam(["b"], {"a": [("b", 0.6), ("<eos>", 0.4)], "b": [("a", 1.0)]}, 2, 50, 2)[0][0] == ["b", "a", "b"]
