@@ -6,9 +6,11 @@ import pytest
 
 from tests.oracle import assert_same_rows
 from tidewell.plans import logs as plans
+from tidewell.streaming.sinks import read_latest_version
 
 CASES = [
     (plans.path_hits, plans.PATH_HITS_SQL, ["path"]),
+    (plans.path_hits_streaming, plans.PATH_HITS_SQL, ["path"]),
     (plans.path_hits_lookup, plans.PATH_HITS_LOOKUP_SQL, ["path"]),
     (plans.path_hits_lenient, plans.PATH_HITS_LENIENT_SQL, ["path"]),
     (plans.top_path, plans.TOP_PATH_SQL, ["path"]),
@@ -25,3 +27,19 @@ CASES = [
 def test_log_job_matches_duckdb(spark, data_root, job, sql, keys, folder):
     data_dir = os.path.join(data_root, folder)
     assert_same_rows(job(spark, data_dir), data_dir, sql, keys)
+
+
+def test_path_hits_stream_restarts_on_new_files(spark, data_root, scratch):
+    # The log split into two text files that arrive one after the other.
+    data_dir = os.path.join(data_root, "odd")
+    lines = spark.read.parquet(os.path.join(data_dir, "access_lines.parquet"))
+    first, second = lines.randomSplit([0.5, 0.5], seed=7)
+    inbox = os.path.join(scratch, "inbox")
+    table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint")
+    first.write.text(os.path.join(inbox, "a"))
+    plans.run_path_hits_stream(spark, os.path.join(inbox, "a"), table, checkpoint)
+    second.write.mode("append").text(os.path.join(inbox, "a"))
+    plans.run_path_hits_stream(spark, os.path.join(inbox, "a"), table, checkpoint)
+    got = {r.path: r.hits for r in read_latest_version(spark, table).collect()}
+    want = {r.path: r.hits for r in plans.path_hits(spark, data_dir).collect()}
+    assert got == want

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.operators import logs
-from tidewell.session import materialize, run_folder
+from tidewell.session import default_state_partitions, materialize, run_folder
+from tidewell.sources.streams import stream_table
 from tidewell.sources.tables import table_path
 from tidewell.sources.text import read_log_lines
+from tidewell.streaming.sinks import read_latest_version, run_bounded, snapshot_stream
 
 # The site's own origin, removed from the front of absolute request targets.
 SITE_ORIGIN = "http://www.harbor-lane.test"
@@ -37,6 +39,37 @@ def path_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counts_with_text(spark, counts, "path", "path_hits")
 
 
+def run_path_hits_stream(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    checkpoint: str,
+    fmt: str = "text",
+    glob: str | None = None,
+    state_partitions: int | None = None,
+) -> None:
+    """Keep per-path hit counts current while log files arrive in ``folder``.
+
+    Log files are read as a stream of lines (text files, or Parquet files with a ``value``
+    column); the full counts replace the output table after every batch, and the
+    checkpoint keeps the read files and the counts, so a restart reads only new files.
+    """
+    lines = stream_table(spark, folder, "value string", fmt=fmt, glob=glob)
+    counts = logs.hits_by_path(lines, origin=SITE_ORIGIN)
+    partitions = state_partitions or default_state_partitions(spark)
+    run_bounded(snapshot_stream(counts, table, checkpoint, state_partitions=partitions))
+
+
+def path_hits_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-path hit counts kept by a stream over the access log; equals ``path_hits``."""
+    out = run_folder(spark, "path_hits_streaming")
+    run_path_hits_stream(
+        spark, data_dir, f"{out}/table", f"{out}/checkpoint", fmt="parquet",
+        glob="access_lines.parquet",
+    )
+    return read_latest_version(spark, f"{out}/table", "path string, hits bigint")
+
+
 def path_hits_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-path counts of the pages matching ``PATH_PATTERN`` as a regular expression."""
     counts = logs.hits_by_path(_lines(spark, data_dir), origin=SITE_ORIGIN)
