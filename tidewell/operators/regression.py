@@ -220,7 +220,7 @@ def predict_endpoints(mo: LineMoments, models: DataFrame) -> DataFrame:
 
 
 # Largest model table embedded into every data row for all-pairs predictions.
-MAX_EMBEDDED_MODELS = 10_000
+MAX_EMBEDDED_MODELS = 1_000
 
 
 def predict_all(points: DataFrame, models: DataFrame, x: str = "x") -> DataFrame:
