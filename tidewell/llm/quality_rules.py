@@ -99,6 +99,16 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     return (np.log(target / target.sum()) - np.log(raw / raw.sum())).astype(np.float32)
 
 
+def _verdicts(texts: pa.Array, ratios: np.ndarray, least: float) -> dict[str, np.ndarray]:
+    words = split_words(texts)
+    hashes = words.hashes()
+    counts = count_rules(words, hashes)
+    owner, bucket = _ngrams(words, hashes)
+    ratio = np.bincount(owner, ratios[bucket], len(texts)) / np.maximum(np.bincount(owner, minlength=len(texts)), 1)
+    failed = (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"])
+    return counts | {"ratio": ratio, "base_failed": failed, "kept": ~failed & (ratio >= least)}
+
+
 def judge(docs: DataFrame, ratios: np.ndarray, least: float = MIN_RATIO) -> DataFrame:
     """``doc_id``, the counts, ``ratio``, ``base_failed`` and ``kept`` for every document.
 
@@ -108,20 +118,24 @@ def judge(docs: DataFrame, ratios: np.ndarray, least: float = MIN_RATIO) -> Data
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
-            words = split_words(batch.column("text"))
-            hashes = words.hashes()
-            counts = count_rules(words, hashes)
-            owner, bucket = _ngrams(words, hashes)
-            ratio = np.bincount(owner, ratios[bucket], batch.num_rows) / np.maximum(np.bincount(owner, minlength=batch.num_rows), 1)
-            failed = (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"])
-            columns = [batch.column("doc_id"), *(pa.array(counts[c], pa.int64()) for c in COUNTS), pa.array(ratio), pa.array(failed), pa.array(~failed & (ratio >= least))]
-            yield pa.record_batch(columns, ["doc_id", *COUNTS, "ratio", "base_failed", "kept"])
+            found = _verdicts(batch.column("text"), ratios, least)
+            yield pa.record_batch([batch.column("doc_id"), *map(pa.array, found.values())], ["doc_id", *found])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     counted = ", ".join(f"{c} long" for c in COUNTS)
     return docs.select("doc_id", "text").mapInArrow(apply, f"doc_id {kind}, {counted}, ratio double, base_failed boolean, kept boolean")
 
 
+def drop_rejected(docs: DataFrame, ratios: np.ndarray, least: float = MIN_RATIO) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, unchanged."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text"):
+            yield batch.filter(pa.array(_verdicts(batch.column("text"), ratios, least)["kept"]))
+
+    return docs.mapInArrow(apply, docs.schema)
+
+
 def trusted_documents(labels: DataFrame) -> DataFrame:
     """Ids of the documents labelled as good."""
     return labels.filter(F.col("quality") == 1).select("doc_id").distinct()
