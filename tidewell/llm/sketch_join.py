@@ -29,7 +29,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 BAND_RATIO = 1.5
 MOST_PARTS = 64
-HUB_ROUNDS = 3
+HUB_ROUNDS = 2
+SLICES = 4
 SKETCH_WORDS = 4
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 
@@ -199,8 +200,9 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
 
     component = known.select("node", F.col("node").alias("component"))
     tested = links = None
-    for turn in range(HUB_ROUNDS + 1):
-        members = parts.join(component, "node")
+    for turn in range(HUB_ROUNDS + SLICES):
+        # A pair shares many keys, so the pairs left are compared for a part of the keys at a time.
+        members = (parts if turn < HUB_ROUNDS else parts.filter(F.pmod("key", F.lit(SLICES)) == turn - HUB_ROUNDS)).join(component, "node")
         hub = F.min_by(F.struct("node", "n", *SKETCH, "component"), F.xxhash64("node", F.lit(turn)))
         apart = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), hub.alias("hub")).filter("x < y")
         others = apart.select("key", "hub.*") if turn < HUB_ROUNDS else members.join(apart.select("key"), "key")
@@ -212,7 +214,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = materialize(pairs, f"{folder}/pairs-{turn}")
         if pairs.isEmpty():
-            break
+            continue
         tested = pairs if tested is None else tested.union(pairs)
         found = materialize(_linked(pairs, spoken, size, percent), f"{folder}/links-{turn}")
         links = found if links is None else links.union(found)
