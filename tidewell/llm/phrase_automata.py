@@ -13,7 +13,6 @@ many places is split up by phrase.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
 
 import ahocorasick
@@ -69,29 +68,31 @@ def _stretches(docs: DataFrame, size: int, repeated: np.ndarray, hot: np.ndarray
 
 
 def _locate(rows: list[tuple[int, int, bytes]], size: int) -> Iterator[tuple[int, int, int]]:
-    """Spans of phrases that are not the first of their kind, from (document, first word, words)."""
-    first: dict[bytes, tuple[int, int]] = {}
-    seen: Counter[bytes] = Counter()
-    for doc, begin, text in rows:
-        gaps = [i for i, c in enumerate(text) if c == 32]
-        for i in range(len(gaps) - size):
-            phrase, place = text[gaps[i] : gaps[i + size] + 1], (doc, begin + i)
-            seen[phrase] += 1
-            if phrase not in first or place < first[phrase]:
-                first[phrase] = place
+    """Spans of phrases that are not the first of their kind, from (document, first word, words).
+
+    Each distinct word stands as one character in the automaton, which keeps it small.
+    """
+    letters: dict[bytes, str] = {}
+    texts = ["".join([letters.get(w) or letters.setdefault(w, chr(0x10000 + len(letters))) for w in text.split()]) for _, _, text in rows]
+    first: dict[str, tuple[int, int]] = {}
+    recurring: set[str] = set()
+    for (doc, begin, _), text in zip(rows, texts):
+        for i in range(len(text) - size + 1):
+            phrase, place = text[i : i + size], (doc, begin + i)
+            other = first.setdefault(phrase, place)
+            if other is not place:
+                recurring.add(phrase)
+                if place < other:
+                    first[phrase] = place
     automaton = ahocorasick.Automaton()
-    for phrase, places in seen.items():
-        if places > 1:
-            automaton.add_word(phrase.decode("latin-1"), first[phrase])
-    if not len(automaton):
+    for phrase in recurring:
+        automaton.add_word(phrase, first[phrase])
+    if not recurring:
         return
     automaton.make_automaton()
-    for doc, begin, text in rows:
-        at = done = 0  # words before byte ``done``
-        for end, place in automaton.iter(text.decode("latin-1")):
-            at += text.count(b" ", done, end + 1)
-            done = end + 1
-            start = begin + at - 1 - size
+    for (doc, begin, _), text in zip(rows, texts):
+        for end, place in automaton.iter(text):
+            start = begin + end + 1 - size
             if (doc, start) != place:
                 yield doc, start, start + size
 
