@@ -59,6 +59,11 @@ def _stretches(docs: DataFrame, size: int, repeated: np.ndarray, hot: np.ndarray
             texts = np.full(len(start), None, dtype=object)
             texts[leads] = joined_words(words, start[leads], (start + many + size - 1)[leads])
             shard = np.where(leads, np.where(alone, content, anchor), mix(content + start.astype(np.uint64)))
+            # Neighbouring runs that are known to repeat go as one.
+            goes_on = np.append(False, ~leads[1:] & ~leads[:-1] & (start[1:] == (start + many)[:-1]))[: len(start)]
+            kept = np.flatnonzero(~goes_on)
+            many = np.add.reduceat(many, kept) if len(kept) else many
+            shard, ids, start, owner, texts = shard[kept], ids[kept], start[kept], owner[kept], texts[kept]
             yield pa.record_batch(
                 [pa.array(shard.view(np.int64)), pa.array(ids, pa.int64()), pa.array(start - words.first[owner], pa.int64()), pa.array(many, pa.int64()), pa.array(texts, pa.binary())],
                 ["shard", "doc_id", "begin", "phrases", "words"],
@@ -91,10 +96,18 @@ def _locate(rows: list[tuple[int, int, bytes]], size: int) -> Iterator[tuple[int
         return
     automaton.make_automaton()
     for (doc, begin, _), text in zip(rows, texts):
+        span = None
         for end, place in automaton.iter(text):
             start = begin + end + 1 - size
             if (doc, start) != place:
-                yield doc, start, start + size
+                if span and start <= span[1]:
+                    span = span[0], start + size
+                else:
+                    if span:
+                        yield doc, *span
+                    span = start, start + size
+        if span:
+            yield doc, *span
 
 
 def repeated_spans(docs: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:

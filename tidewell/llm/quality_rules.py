@@ -90,13 +90,15 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     marked = docs.select("doc_id", "text").join(trusted.select("doc_id", F.lit(1).alias("trusted")).hint("shuffle_hash"), "doc_id", "left")
     counts = marked.select("text", "trusted").mapInArrow(count, "bucket long, raw long, target long")
     sums = counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
-    raw, target = np.ones(BUCKETS), np.ones(BUCKETS)
+    raw, target = np.full(BUCKETS, 1e-3), np.zeros(BUCKETS)
     at = sums.column("bucket").to_numpy()
     raw[at] += sums.column("raw").to_numpy()
     target[at] += sums.column("target").to_numpy()
-    if target.sum() == BUCKETS:
+    if not target.any():
         return np.zeros(BUCKETS, dtype=np.float32)
-    return (np.log(target / target.sum()) - np.log(raw / raw.sum())).astype(np.float32)
+    raw /= raw.sum()
+    smoothed = (target + BUCKETS * raw) / (target.sum() + BUCKETS)  # rare n-grams lean to the raw corpus
+    return np.log(smoothed / raw).astype(np.float32)
 
 
 def _verdicts(texts: pa.Array, ratios: np.ndarray, least: float) -> dict[str, np.ndarray]:

@@ -22,7 +22,10 @@ WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
 RANK_INTERVALS = 4096
 
-WORD_COUNT = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+def word_count() -> Column:
+    """Number of words in ``text``; 0 if it is null."""
+    return F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MAX_COPIES) -> DataFrame:
@@ -91,13 +94,13 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "source-mix")
-    sized = materialize(docs.select("doc_id", "source", WORD_COUNT.alias("size")), f"{folder}/sizes")
+    sized = materialize(docs.select("doc_id", "source", word_count().alias("size")), f"{folder}/sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     plan = materialize(sampling_plan(sized, materialize(targets, f"{folder}/targets"), seed), f"{folder}/plan")
     plan = plan.select(*(F.col(c).alias(f"_mix_{c}") for c in plan.columns))
     copies = F.col("_mix_whole") + F.when(F.col("_mix_share") > 0, (_rank(F.col("_mix_share"), seed) <= F.col("_mix_cut")).cast("long")).otherwise(0)
     mixed = docs.join(plan, F.col("source").eqNullSafe(F.col("_mix_source")), "left").withColumns(
-        {"size": WORD_COUNT, "source_size": F.col("_mix_source_size"), "target": F.col("_mix_target"), "copies": F.coalesce(copies, F.lit(0))}
+        {"size": word_count(), "source_size": F.col("_mix_source_size"), "target": F.col("_mix_target"), "copies": F.coalesce(copies, F.lit(0))}
     )
     return mixed.withColumn("taken", F.col("size") * F.col("copies")).drop(*plan.columns)
 

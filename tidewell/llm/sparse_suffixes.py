@@ -1,10 +1,10 @@
 """Repeated passages found by a sparse suffix array.
 
 Only the suffixes that begin at anchors are kept: one or more in every stretch of 30 words, and
-at the same words in every copy of a passage.  Sorted, equal beginnings are neighbours.  Each
-suffix is compared with the one before and with the first of those that begin alike, and the
-match is extended word by word to the right and, from the anchor, to the left.  Matches of at
-least 50 words are repeats; all but the earliest copy of a passage are removed.
+at the same words in every copy of a passage.  Sorted, suffixes with equal beginnings are
+neighbours, in document order.  Each is compared with its neighbours before it, extending the
+common beginning to the right and, from the anchor, to the left: every stretch of 50 words
+around the beginning that one of them has too is a repeat.  The earliest copy stays.
 
 A suffix carries as many words as a match can need, so extending needs no second look at the
 texts; longer passages are covered by the matches at their further anchors.
@@ -61,42 +61,32 @@ def _suffixes(docs: DataFrame, least: int, stretch: int, repeated: np.ndarray) -
     return docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null").mapInArrow(cut, "suffix long, doc_id long, begin long, end long, before long, words binary")
 
 
-def _extend(one: tuple[list[bytes], int], two: tuple[list[bytes], int]) -> tuple[int, int]:
-    """Equal words before and from the anchors of two suffixes."""
-    (a, i), (b, j) = one, two
-    left = right = 0
-    while left < min(i, j) and a[i - left - 1] == b[j - left - 1]:
-        left += 1
-    while i + right < len(a) and j + right < len(b) and a[i + right] == b[j + right]:
-        right += 1
-    return left, right
-
-
 def repeated_passages(docs: DataFrame, least: int = MIN_WORDS, stretch: int = STRETCH_WORDS) -> DataFrame:
     """``doc_id``, ``begin`` and ``end``, in words, of matches with an earlier document or place.
 
-    Every passage of ``least`` words or more that occurs before is covered, except where more
-    than two wordings around one shared stretch alternate between documents.
+    Every passage of ``least`` words or more that occurs before is covered, and nothing else.
     """
     folder = run_folder(docs.sparkSession, "sparse-suffixes")
+    shared = least - (stretch - GRAM_WORDS)
     counts = materialize(anchor_counts(docs, stretch).filter("places > 1"), f"{folder}/anchors")
     suffixes = _suffixes(docs, least, stretch, bit_table(counts))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = first = previous = None
+        key, seen = None, {}
         for batch in batches:
             spans = []
             for suffix, doc, begin, end, before, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if text is None:
                     spans.append((doc, begin, end))
                     continue
-                own = (text.split(), before)
                 if suffix != key:
-                    key, first, previous = suffix, own, own
-                    continue
-                matches = [_extend(own, other) for other in ((previous,) if first is previous else (previous, first))]
-                spans += [(doc, begin + before - left, begin + before + right) for left, right in matches if left + right >= least]
-                previous = own
+                    key, seen = suffix, {}
+                words = text.split()
+                for at in range(min(before, len(words) - least) + 1):
+                    if at + least >= before + shared:
+                        around = hash(tuple(words[at : at + least]))
+                        if seen.setdefault(around, (doc, begin + at)) != (doc, begin + at):
+                            spans.append((doc, begin + at, begin + at + least))
             yield pa.record_batch([pa.array([s[i] for s in spans], pa.int64()) for i in range(3)], ["doc_id", "begin", "end"])
 
     ordered = suffixes.repartition("suffix").sortWithinPartitions("suffix", "doc_id", "begin")
