@@ -164,13 +164,11 @@ def _flat(history):
     return [v for row in history for v in row]
 
 
-def test_predictions_same_beyond_embedding_bound(spark, monkeypatch):
+def test_predictions_of_all_valid_models(spark):
     pts = spark.createDataFrame([(1, 0.0), (2, 2.0)], "point_id long, x double")
     models = spark.createDataFrame(
         [(1, 1.0, 2.0, None), (2, 0.0, -1.0, None), (3, None, 1.0, None)],
         "model_id int, theta0 double, theta1 double, theta2 double",
     )
-    embedded = {(r.point_id, r.model_id): r.prediction for r in regression.predict_all(pts, models).collect()}
-    monkeypatch.setattr(regression, "MAX_EMBEDDED_MODELS", 1)
     product = {(r.point_id, r.model_id): r.prediction for r in regression.predict_all(pts, models).collect()}
-    assert embedded == product == {(1, 1): 1.0, (2, 1): 5.0, (1, 2): 0.0, (2, 2): -2.0}
+    assert product == {(1, 1): 1.0, (2, 1): 5.0, (1, 2): 0.0, (2, 2): -2.0}

@@ -120,7 +120,7 @@ def merge_counts(pair_lines: DataFrame, line_col: str = "value") -> DataFrame:
 
     A record is used only when the stripped line has exactly two tab-separated fields, a
     non-empty key and a count that is an optional sign and ASCII digits within 64 bits.
-    Malformed records are skipped rather than failing the job.
+    Malformed records are skipped rather than failing the job.  A total beyond 64 bits is null.
     """
     fields = F.split(strip_white_space(line_col), "\t", -1)
     count_text = strip_white_space(F.element_at(fields, 2))
@@ -135,7 +135,7 @@ def merge_counts(pair_lines: DataFrame, line_col: str = "value") -> DataFrame:
     return (
         valid.where(F.col("_value").isNotNull())
         .groupBy("key")
-        .agg(F.sum("_value").alias("hits"))
+        .agg(F.expr("try_cast(sum(cast(_value as decimal(38,0))) as bigint)").alias("hits"))
     )
 
 

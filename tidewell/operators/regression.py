@@ -219,36 +219,12 @@ def predict_endpoints(mo: LineMoments, models: DataFrame) -> DataFrame:
     )
 
 
-# Largest model table embedded into every data row for all-pairs predictions.
-MAX_EMBEDDED_MODELS = 1_000
-
-
 def predict_all(points: DataFrame, models: DataFrame, x: str = "x") -> DataFrame:
     """``(point rows..., model_id, prediction)`` for every point and every valid model.
 
-    The output is the full product, so its size is points x models.  A model table of
-    checked small size is embedded as a literal array and exploded in every row (no join);
-    a larger one falls back to a plain Cartesian product.
+    The output is the full product, so its size is points x models.
     """
-    v = valid_models(models)
-    n = v.count()
-    if n <= MAX_EMBEDDED_MODELS:
-        rows = v.collect()
-        table = F.array(
-            *[
-                F.struct(
-                    F.lit(r["model_id"]).cast("int").alias("model_id"),
-                    F.lit(float(r["theta0"])).alias("theta0"),
-                    F.lit(float(r["theta1"])).alias("theta1"),
-                )
-                for r in rows
-            ]
-        ) if rows else F.array().cast("array<struct<model_id:int,theta0:double,theta1:double>>")
-        paired = points.withColumn("_model", F.explode(table)).select(
-            *points.columns, "_model.model_id", "_model.theta0", "_model.theta1"
-        )
-    else:
-        paired = points.crossJoin(v)
+    paired = points.crossJoin(valid_models(models))
     return paired.withColumn(
         "prediction", F.col("theta0") + F.col("theta1") * F.col(x)
     ).drop("theta0", "theta1")
