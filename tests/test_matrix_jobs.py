@@ -68,3 +68,9 @@ def test_row_length_is_checked(spark):
 def test_row_dot(spark):
     df = spark.createDataFrame([([1.0, 2.0], [3.0, 4.0]), ([1.0], [1.0, 2.0])], "a array<double>, b array<double>")
     assert [r.dot for r in matrix.row_dot(df, "a", "b").collect()] == [11.0, None]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_large_product_matches_duckdb(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    assert_same_rows(plans.large_matrix_product(spark, data_dir), data_dir, plans.LARGE_MATRIX_PRODUCT_SQL, ["i", "j"])

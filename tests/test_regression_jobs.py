@@ -172,3 +172,39 @@ def test_predictions_of_all_valid_models(spark):
     )
     product = {(r.point_id, r.model_id): r.prediction for r in regression.predict_all(pts, models).collect()}
     assert product == {(1, 1): 1.0, (2, 1): 5.0, (1, 2): 0.0, (2, 2): -2.0}
+
+
+def test_quadratic_far_from_zero(spark):
+    df = spark.range(100).selectExpr("1e6D + id as x", "cast(id * id as double) as y")
+    fit = regression.fit_polynomial(df, "x", "y")
+    assert np.allclose(fit.coefficients(), [1e12, -2e6, 1.0], rtol=1e-6)
+    with pytest.raises(regression.RankDeficientError):
+        regression.fit_polynomial(df.where("x < 1e6D + 2"), "x", "y")
+
+
+def _features(data_dir):
+    path = os.path.join(data_dir, "training_examples.parquet")
+    frame = duckdb.sql(f"SELECT example_id, x1, x2, x3, x4, x5, y FROM '{path}'").df()
+    return frame.dropna().to_numpy(dtype=float)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_multifeature_jobs_match_numpy(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    rows = _features(data_dir)
+    z = (rows[:, 1:] - rows[:, 1:].mean(axis=0)) / rows[:, 1:].std(axis=0)
+    design, y = np.column_stack([np.ones(len(z)), z[:, :5]]), z[:, 5]
+    best, *_ = np.linalg.lstsq(design, y, rcond=None)
+    want = dict(zip(rows[:, 0], (y - design @ best) * rows[:, 6].std()))
+    got = {r.example_id: r.residual for r in plans.multifeature_predictions(spark, data_dir).collect() if r.residual is not None}
+    assert got == pytest.approx(want, rel=1e-5, abs=1e-5)
+
+    theta = np.zeros(6)
+    history = {r.iteration: r for r in plans.multifeature_descent(spark, data_dir).collect()}
+    assert len(history) == 1001
+    for it in range(1001):
+        error = design @ theta - y
+        if it in (0, 1, 10, 1000):
+            assert np.allclose(history[it].theta, theta, atol=1e-6)
+            assert history[it].cost == pytest.approx(error @ error / (2 * len(y)), abs=1e-6)
+        theta = theta - 0.1 * design.T @ error / len(y)

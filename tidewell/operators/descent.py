@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.operators.regression import LineMoments
+from tidewell.operators.regression import FeatureMoments, LineMoments
 
 HISTORY_SCHEMA = "iteration int, theta0 double, theta1 double, cost double"
 
@@ -81,6 +81,27 @@ def batch_descent(
     return history
 
 
+def multifeature_descent(
+    mo: FeatureMoments, alpha: float, max_iter: int
+) -> list[tuple[int, list[float], float]]:
+    """``(iteration, theta, cost)`` of full-batch descent from zeros on standardized columns.
+
+    ``theta`` has the intercept first.  A constant column counts as all zeros.
+    """
+    sd = np.sqrt(np.diag(mo.cov))
+    scale = np.divide(1.0, sd, out=np.zeros_like(sd), where=sd > 0)
+    corr = mo.cov * np.outer(scale, scale)
+    products = np.eye(len(sd))  # of the constant 1 and the features; their means are zero
+    products[1:, 1:] = corr[:-1, :-1]
+    with_label = np.append(0.0, corr[:-1, -1])
+    theta, history = np.zeros(len(sd)), []
+    for it in range(max_iter + 1):
+        cost = (theta @ products @ theta - 2 * theta @ with_label + corr[-1, -1]) / 2
+        history.append((it, theta.tolist(), float(cost)))
+        theta = theta - alpha * (products @ theta - with_label)
+    return history
+
+
 def learning_rate_sweep(
     sm: StandardMoments,
     alphas: list[float],

@@ -84,6 +84,18 @@ def matmul_cells(
     )
 
 
+def matmul_large(p_cells: DataFrame, q_cells: DataFrame) -> DataFrame:
+    """C = P x Q as cells ``(i, j, v)`` where both sides may be of any size.
+
+    Only cells to which a stored product adds are returned.  The join on the inner index is
+    a shuffle join whose skewed indices Spark splits at run time.
+    """
+    p, q = (cells.where("v is not null").dropDuplicates(["i", "j"]) for cells in (p_cells, q_cells))
+    p = p.select("i", F.col("j").alias("k"), F.col("v").alias("p"))
+    q = q.select(F.col("i").alias("k"), "j", F.col("v").alias("q"))
+    return p.join(q, "k").groupBy("i", "j").agg(F.sum(F.col("p") * F.col("q")).alias("v"))
+
+
 def cells_to_rows(cells: DataFrame, n_cols: int) -> DataFrame:
     """Dense rows ``(i, row)`` of length ``n_cols`` from cells; missing cells are zero."""
     per_row = distinct_cells(cells).groupBy("i").agg(

@@ -103,36 +103,46 @@ def _solve_centred(cov: np.ndarray, cov_y: np.ndarray, tol: float = 1e-10) -> np
     return np.linalg.solve(corr, cov_y * scale) * scale
 
 
+@dataclass(frozen=True)
+class FeatureMoments:
+    """Count, means and population covariances of several features and, last, the label."""
+
+    m: int
+    means: np.ndarray
+    cov: np.ndarray
+
+
+def feature_moments(df: DataFrame, features: list[str], label: str) -> FeatureMoments:
+    """Moments over the rows where all features and the label are non-null, in one pass."""
+    names = features + [label]
+    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
+    row = (
+        df.dropna(subset=names)
+        .agg(
+            F.count(F.lit(1)).alias("m"),
+            *[F.avg(c).alias(f"mean_{i}") for i, c in enumerate(names)],
+            *[F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i, j in pairs],
+        )
+        .first()
+    )
+    if not row["m"]:
+        raise RankDeficientError("no complete examples")
+    cov = np.empty((len(names), len(names)))
+    for i, j in pairs:
+        cov[i, j] = cov[j, i] = row[f"c_{i}_{j}"]
+    return FeatureMoments(row["m"], np.array([row[f"mean_{i}"] for i in range(len(names))]), cov)
+
+
 def fit_least_squares(df: DataFrame, features: list[str], label: str) -> list[float]:
     """theta minimizing sum((label - theta0 - sum_j theta_j * f_j)^2) over complete rows.
 
-    One aggregation computes means and population covariances of the features and the
-    label; the driver solves the centred normal equations (a d x d system), which is the
-    same solution as (X^T X)^-1 X^T y but without forming or inverting X^T X.
+    The driver solves the centred normal equations (a d x d system), which is the same
+    solution as (X^T X)^-1 X^T y but without forming or inverting X^T X.
     Raises ``RankDeficientError`` when the solution is not unique.
     """
-    complete = df
-    for c in features + [label]:
-        complete = complete.where(F.col(c).isNotNull())
-    d = len(features)
-    aggs = [F.count(F.lit(1)).alias("m"), F.avg(label).alias("mean_y")]
-    aggs += [F.avg(f).alias(f"mean_{j}") for j, f in enumerate(features)]
-    for i in range(d):
-        for j in range(i, d):
-            aggs.append(F.covar_pop(features[i], features[j]).alias(f"c_{i}_{j}"))
-        aggs.append(F.covar_pop(features[i], label).alias(f"cy_{i}"))
-    row = complete.agg(*aggs).first()
-    if not row["m"]:
-        raise RankDeficientError("no complete examples")
-    cov = np.empty((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            cov[i, j] = cov[j, i] = row[f"c_{i}_{j}"]
-    cov_y = np.array([row[f"cy_{i}"] for i in range(d)], dtype=float)
-    beta = _solve_centred(cov, cov_y)
-    means = np.array([row[f"mean_{j}"] for j in range(d)], dtype=float)
-    intercept = float(row["mean_y"]) - float(means @ beta)
-    return [intercept] + [float(b) for b in beta]
+    mo = feature_moments(df, features, label)
+    beta = _solve_centred(mo.cov[:-1, :-1], mo.cov[:-1, -1])
+    return [float(mo.means[-1] - mo.means[:-1] @ beta), *map(float, beta)]
 
 
 def fit_line(df: DataFrame, x: str = "x", y: str = "y") -> tuple[float, float]:
@@ -144,10 +154,36 @@ def fit_line(df: DataFrame, x: str = "x", y: str = "y") -> tuple[float, float]:
     return mo.mean_y - slope * mo.mean_x, slope
 
 
-def fit_polynomial(df: DataFrame, x: str, y: str, degree: int = 2) -> list[float]:
-    """Least squares polynomial ``theta0 + theta1 x + ... + theta_degree x^degree``."""
-    with_powers, names = polynomial_features(examples(df, x, y), x, degree)
-    return fit_least_squares(with_powers, names, y)
+@dataclass(frozen=True)
+class PolynomialFit:
+    """A polynomial in z = (x - mean) / sd, which stays accurate for x far from zero."""
+
+    mean: float
+    sd: float
+    theta: list[float]
+
+    def predict(self, x: Column) -> Column:
+        z = (x - F.lit(self.mean)) / F.lit(self.sd)
+        value = F.lit(self.theta[-1])
+        for t in reversed(self.theta[:-1]):
+            value = value * z + F.lit(t)
+        return value
+
+    def coefficients(self) -> list[float]:
+        """``theta0, theta1, ...`` of the same polynomial in x."""
+        z = np.poly1d([1.0 / self.sd, -self.mean / self.sd])
+        in_x = np.poly1d(self.theta[::-1])(z).coeffs[::-1]
+        return [*map(float, in_x), *[0.0] * (len(self.theta) - len(in_x))]
+
+
+def fit_polynomial(df: DataFrame, x: str, y: str, degree: int = 2) -> PolynomialFit:
+    """The least squares polynomial; fails with no more than ``degree`` distinct x values."""
+    mo = line_moments(df, x, y)
+    if mo.sxx <= 0:
+        raise RankDeficientError("x is constant over the examples; the fit is not unique")
+    scaled = examples(df, x, y).select(((F.col(x) - mo.mean_x) / mo.sd_x).alias("z"), F.col(y).alias("y"))
+    with_powers, names = polynomial_features(scaled, "z", degree)
+    return PolynomialFit(mo.mean_x, mo.sd_x, fit_least_squares(with_powers, names, "y"))
 
 
 # ---------------------------------------------------------------------------------------

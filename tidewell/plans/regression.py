@@ -27,6 +27,8 @@ SWEEP_ITERATIONS = [5, 50, 1000]
 COMPARE_START = (-3.0, 2.0)
 # Seed of the example order in stochastic and mini-batch descent.
 DESCENT_SEED = 0
+# Features of ``training_examples``.
+FEATURES = ["x1", "x2", "x3", "x4", "x5"]
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,16 +108,15 @@ def least_squares_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polynomial_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares quadratic in x; fails with fewer than three distinct x values."""
-    theta = regression.fit_polynomial(_points(spark, data_dir), "x", "y", degree=2)
-    return spark.createDataFrame([tuple(theta)], "theta0 double, theta1 double, theta2 double")
+    fit = regression.fit_polynomial(_points(spark, data_dir), "x", "y", degree=2)
+    return spark.createDataFrame([tuple(fit.coefficients())], "theta0 double, theta1 double, theta2 double")
 
 
 def polynomial_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction and residual of every distinct point with an x under the fitted quadratic."""
     points = _points(spark, data_dir)
-    t0, t1, t2 = regression.fit_polynomial(points, "x", "y", degree=2)
     x = F.col("x")
-    prediction = F.lit(t0) + F.lit(t1) * x + F.lit(t2) * x * x
+    prediction = regression.fit_polynomial(points, "x", "y", degree=2).predict(x)
     return (
         points.where(x.isNotNull())
         .dropDuplicates(["point_id"])
@@ -127,6 +128,28 @@ def polynomial_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def multifeature_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prediction and residual of every distinct example under the fit of y to all features.
+
+    The fitted coefficients are written as a one-row table.
+    """
+    rows = read_table(spark, data_dir, "training_examples")
+    theta = regression.fit_least_squares(rows, FEATURES, "y")
+    fitted = spark.createDataFrame([tuple(theta)], ", ".join(f"theta{i} double" for i in range(len(theta))))
+    fitted.write.parquet(f"{run_folder(spark, 'multifeature_predictions')}/coefficients")
+    prediction = sum((F.lit(t) * F.col(c) for t, c in zip(theta[1:], FEATURES)), F.lit(theta[0]))
+    distinct = rows.dropna(subset=FEATURES).dropDuplicates(["example_id"])
+    return distinct.select("example_id", prediction.alias("prediction"), (F.col("y") - prediction).alias("residual"))
+
+
+def multifeature_descent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parameters and cost of full-batch descent in all features, kept as a table."""
+    moments = regression.feature_moments(read_table(spark, data_dir, "training_examples"), FEATURES, "y")
+    rows = descent.multifeature_descent(moments, DESCENT_ALPHA, DESCENT_ITERATIONS)
+    history = spark.createDataFrame(rows, "iteration int, theta array<double>, cost double")
+    return materialize(history, f"{run_folder(spark, 'multifeature_descent')}/history")
+
+
 def fitted_line_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted line's predictions at the smallest and largest x."""
     mo = _moments(spark, data_dir)
