@@ -176,8 +176,7 @@ def test_predictions_of_all_valid_models(spark):
 
 def test_quadratic_far_from_zero(spark):
     df = spark.range(100).selectExpr("1e6D + id as x", "cast(id * id as double) as y")
-    fit = regression.fit_polynomial(df, "x", "y")
-    assert np.allclose(fit.coefficients(), [1e12, -2e6, 1.0], rtol=1e-6)
+    assert np.allclose(regression.fit_polynomial(df, "x", "y"), [1e12, -2e6, 1.0], rtol=1e-6)
     with pytest.raises(regression.RankDeficientError):
         regression.fit_polynomial(df.where("x < 1e6D + 2"), "x", "y")
 

@@ -176,7 +176,12 @@ class PolynomialFit:
         return [*map(float, in_x), *[0.0] * (len(self.theta) - len(in_x))]
 
 
-def fit_polynomial(df: DataFrame, x: str, y: str, degree: int = 2) -> PolynomialFit:
+def fit_polynomial(df: DataFrame, x: str, y: str, degree: int = 2) -> list[float]:
+    """Least squares polynomial ``theta0 + theta1 x + ... + theta_degree x^degree``."""
+    return fit_centred_polynomial(df, x, y, degree).coefficients()
+
+
+def fit_centred_polynomial(df: DataFrame, x: str, y: str, degree: int = 2) -> PolynomialFit:
     """The least squares polynomial; fails with no more than ``degree`` distinct x values."""
     mo = line_moments(df, x, y)
     if mo.sxx <= 0:

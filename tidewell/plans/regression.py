@@ -108,15 +108,15 @@ def least_squares_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polynomial_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares quadratic in x; fails with fewer than three distinct x values."""
-    fit = regression.fit_polynomial(_points(spark, data_dir), "x", "y", degree=2)
-    return spark.createDataFrame([tuple(fit.coefficients())], "theta0 double, theta1 double, theta2 double")
+    theta = regression.fit_polynomial(_points(spark, data_dir), "x", "y", degree=2)
+    return spark.createDataFrame([tuple(theta)], "theta0 double, theta1 double, theta2 double")
 
 
 def polynomial_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction and residual of every distinct point with an x under the fitted quadratic."""
     points = _points(spark, data_dir)
     x = F.col("x")
-    prediction = regression.fit_polynomial(points, "x", "y", degree=2).predict(x)
+    prediction = regression.fit_centred_polynomial(points, "x", "y", degree=2).predict(x)
     return (
         points.where(x.isNotNull())
         .dropDuplicates(["point_id"])
