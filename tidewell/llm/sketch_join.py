@@ -9,6 +9,8 @@ size, and every candidate pair is verified on the full shingle sets.
 Documents with equal sets are one node of the join.  Within a group of equal parts each node
 is first compared with one hub only; further pairs are compared only between nodes that are
 not connected yet, so a large group of near copies costs about one comparison per document.
+Near copies share most of their parts; so each node carries a few of its part keys, and of the
+further pairs, one with common keys among them meets only at the least.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ PERCENT = 80
 BAND_RATIO = 1.5
 MOST_PARTS = 64
 HUB_ROUNDS = 2
-SLICES = 4
+CARRIED_KEYS = 4
 SKETCH_WORDS = 4
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 
@@ -192,23 +194,25 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     shared = signed.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most").select("key")
     parts = materialize(signed.join(shared, "key").distinct(), f"{folder}/parts")
     nodes = described.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), *(F.first(x).alias(x) for x in SKETCH))
-    wanted = materialize(nodes.join(parts.select("node").distinct(), "node"), f"{folder}/nodes")
+    carried = parts.groupBy("node").agg(F.slice(F.array_sort(F.collect_list("key")), 1, CARRIED_KEYS).alias("keys"))
+    wanted = materialize(nodes.join(carried, "node"), f"{folder}/nodes")
     spoken = materialize(texts.join(wanted.select("doc_id", "node"), "doc_id").select("node", "text"), f"{folder}/texts")
-    known = wanted.select("node", "n", *SKETCH)
+    about = ["n", *SKETCH, "keys"]
+    known = wanted.select("node", *about)
     parts = parts.join(known, "node")
-    side = lambda frame, name, *more: frame.select(F.col("node").alias(name), *(F.col(x).alias(f"{name}_{x}") for x in ("n", *SKETCH)), *more)
+    side = lambda frame, name, *more: frame.select(F.col("node").alias(name), *(F.col(x).alias(f"{name}_{x}") for x in about), *more)
 
     component = known.select("node", F.col("node").alias("component"))
     tested = links = None
-    for turn in range(HUB_ROUNDS + SLICES):
-        # A pair shares many keys, so the pairs left are compared for a part of the keys at a time.
-        members = (parts if turn < HUB_ROUNDS else parts.filter(F.pmod("key", F.lit(SLICES)) == turn - HUB_ROUNDS)).join(component, "node")
-        hub = F.min_by(F.struct("node", "n", *SKETCH, "component"), F.xxhash64("node", F.lit(turn)))
+    here = F.coalesce(F.array_min(F.array_intersect("a_keys", "b_keys")) == F.col("key"), F.lit(True))
+    for turn in range(HUB_ROUNDS + 1):
+        members = parts.join(component, "node")
+        hub = F.min_by(F.struct("node", *about, "component"), F.xxhash64("node", F.lit(turn)))
         apart = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), hub.alias("hub")).filter("x < y")
         others = apart.select("key", "hub.*") if turn < HUB_ROUNDS else members.join(apart.select("key"), "key")
         ones, others = side(members, "a", "key", F.col("component").alias("of")), side(others, "b", F.col("key").alias("at"), F.col("component").alias("other"))
         different = F.col("of") != F.col("other") if turn < HUB_ROUNDS else F.col("of") < F.col("other")
-        pairs = ones.join(others, (F.col("key") == F.col("at")) & different & _may_link(percent))
+        pairs = ones.join(others, (F.col("key") == F.col("at")) & different & _may_link(percent) & (F.lit(True) if turn < HUB_ROUNDS else here))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
