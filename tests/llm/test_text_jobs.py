@@ -146,6 +146,19 @@ def test_templates_drop_lines_of_many_documents_but_not_copies(spark, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_shared_block_is_dropped_from_documents_with_few_own_lines(spark):
+    rng = random.Random(6)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    blocks = ["\n\n".join(prose(9) for _ in range(15)) for _ in range(5)]
+    rows = [(i, f"{blocks[i % 5]}\n" + "\n".join(prose(9) for _ in range(3))) for i in range(200)]
+    base = [prose(20) for _ in range(8)]
+    for i in range(200, 400):  # copies with one edited line each
+        at, word = rng.randrange(8), rng.randrange(20)
+        rows.append((i, "\n".join(" ".join(prose(1) if (k, j) == (at, word) else w for j, w in enumerate(line.split())) for k, line in enumerate(base))))
+    got = {r.doc_id: r.n_dropped for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(400)] == [0] * 5 + [15] * 195 + [0] * 200
+
+
 def test_leaks_are_found_exact_and_edited(spark):
     rng = random.Random(4)
     letters = lambda n: " ".join("".join(rng.choice("etaoinshr") for _ in range(rng.randrange(2, 9))) for _ in range(n))

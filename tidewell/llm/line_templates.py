@@ -6,8 +6,9 @@ other positions are variable fields too and the lines share one template; otherw
 distinct line is its own template.  Lines whose template recurs across many documents are
 dropped everywhere but in their first place.
 
-Copies of a document do not make its lines recur: documents are told apart by a signature of
-their other lines, and templates are counted per signature.
+Copies of a document do not make its lines recur: templates are counted per family of copies.
+A family is known by the least common lines of its documents, so a header or licence that
+unrelated documents share does not make them one family.
 
 Everything runs on DataFrame functions.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewell.llm.components import connected_components
 from tidewell.session import materialize, run_folder
 from tidewell.sources.tables import read_table
 
@@ -24,23 +26,53 @@ MIN_DOCUMENTS = 10
 LEADING_TOKENS = 3
 CONSTANT_SHARE = 0.7
 FIELD = "<*>"
+END_TOKENS = 6
+EDITED_SHARE = 0.1
+SIGNATURE_LINES = 3
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with a token: its place, its body with digit fields masked, its leaf and its document's signature."""
-    lines = F.split("text", "\n")
-    signature = F.slice(F.array_sort(F.array_distinct(F.transform(lines, lambda x: F.xxhash64(x)))), 1, 2)
-    placed = docs.select("doc_id", signature.alias("signature"), F.posexplode(lines).alias("line_no", "line"))
-    own = F.col("signature")[0] == F.xxhash64("line")
+    """Every line with a token: its place, its body with digit fields masked, and its leaf."""
+    placed = docs.filter("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     plain = F.trim(F.translate("line", "\t\r\f\u000b", "    "))
     masked = F.when(plain.rlike("[0-9]"), F.regexp_replace(plain, r"[^ ]*[0-9][^ ]*", FIELD)).otherwise(plain)
     return (
-        placed.select("doc_id", "line_no", F.when(own, F.try_element_at("signature", F.lit(2))).otherwise(F.col("signature")[0]).alias("family"), masked.alias("body"))
+        placed.select("doc_id", "line_no", masked.alias("body"))
         .filter(F.col("body") != "")
         .withColumn("leaf", F.xxhash64(F.size(F.split("body", " ")), F.substring_index("body", " ", LEADING_TOKENS)))
     )
 
 
+def _families(lines: DataFrame, folder: str) -> DataFrame:
+    """``doc_id`` and ``family``, which copies of a document share, also where a few lines were edited.
+
+    A line is as common as the more common one of its two ends, since an edit spares one of
+    them; a short line has no ends, and short lines of one document alone are taken for edits
+    where they hold less than a tenth of its text.  Of its least common lines a document takes
+    up to three; documents linked by such lines are a family.
+    """
+    long = F.size(F.split("body", " ")) >= 2 * END_TOKENS
+    ends = F.array(F.xxhash64(F.lit(1), F.substring_index("body", " ", END_TOKENS)), F.xxhash64(F.lit(2), F.substring_index("body", " ", -END_TOKENS)))
+    keys = lines.select("doc_id", F.xxhash64("body").alias("line"), F.when(long, 0).otherwise(F.length("body")).alias("short"), F.length("body").alias("size"), F.explode(F.when(long, ends).otherwise(F.array(F.xxhash64("body")))).alias("key"))
+    shared = keys.select("doc_id", "key").distinct().groupBy("key").agg(F.count("*").alias("docs")).filter("docs > 1")
+    ranked = (
+        keys.join(shared, "key", "left").withColumn("docs", F.coalesce("docs", F.lit(1)))
+        .groupBy("doc_id", "line").agg(F.max(F.struct("docs", "key")).alias("top"), F.first("short").alias("short"), F.first("size").alias("size"))
+        .select("doc_id", "short", "size", "top.docs", "top.key")
+    )
+    edit = (F.col("docs") == 1) & (F.col("short") > 0)
+    least = F.struct(F.floor(F.log2("docs")).alias("rank"), "key", "docs")
+    found = ranked.groupBy("doc_id").agg(
+        F.array_sort(F.collect_set(F.when(~edit, least))).alias("lines"), F.array_sort(F.collect_set(F.when(edit, least))).alias("edits"),
+        (F.sum(F.when(edit, F.col("size")).otherwise(0)) < EDITED_SHARE * F.sum("size")).alias("few"),
+    )
+    chosen = F.slice(F.when(F.col("few"), F.col("lines")).otherwise(F.array_sort(F.concat("edits", "lines"))), 1, SIGNATURE_LINES)
+    signed = found.select("doc_id", chosen.alias("chosen")).select("doc_id", F.col("chosen")[0]["key"].alias("key"), F.filter("chosen", lambda x: x["docs"] < 2 * F.col("chosen")[0]["docs"]).alias("chosen"))
+    signed = materialize(signed.select("doc_id", "key", F.when(F.col("chosen")[0]["docs"] > 1, F.col("chosen.key")).alias("links")), f"{folder}/signed")
+    groups = connected_components(signed.select("key", F.explode("links").alias("other")), folder)
+    return signed.join(groups, signed["key"] == groups["node"], "left").select("doc_id", F.coalesce("component", "key").alias("family"))
+
+
 def _templates(bodies: DataFrame) -> DataFrame:
     """``leaf`` and its ``fields``: the token at each constant position, null at variable ones.
 
@@ -63,7 +95,7 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     folder = run_folder(docs.sparkSession, "line-templates")
     lines = materialize(_lines(docs), f"{folder}/lines")
     busy = lines.groupBy("leaf").count().filter(F.col("count") >= min_documents)  # no template recurs elsewhere
-    lines = materialize(lines.join(busy, "leaf", "left_semi"), f"{folder}/busy")
+    lines = materialize(lines.join(busy, "leaf", "left_semi").join(_families(lines, folder), "doc_id"), f"{folder}/busy")
     bodies = lines.groupBy("leaf", "body").agg(F.count("*").alias("lines"))
     fits = F.forall(F.zip_with(F.split("body", " "), "fields", lambda token, field: field.isNull() | (token == field)), lambda same: same)
     general = bodies.join(_templates(bodies), "leaf").filter(fits).select("leaf", "body", F.lit(True).alias("general"))
@@ -81,7 +113,8 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     """``docs`` with the recurring lines taken out of ``text``, and ``n_lines`` and ``n_dropped``.
 
     The first occurrence of a template, by ``doc_id`` and place, stays.  Blank lines stay.  A
-    null text stays null with no lines.  Rows with the same ``doc_id`` count as one document.
+    null text stays null with no lines.  Rows with the same ``doc_id`` count as one document, and
+    rows without one stay as they are.
     """
     names = {c: f"_own_{c}" for c in ("dropped",) if c in docs.columns}
     found = recurring_lines(docs, min_documents)
