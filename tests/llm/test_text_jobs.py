@@ -159,6 +159,17 @@ def test_shared_block_is_dropped_from_documents_with_few_own_lines(spark):
     assert [got[i] for i in range(400)] == [0] * 5 + [15] * 195 + [0] * 200
 
 
+def test_repeats_and_copies_do_not_protect_recurring_lines(spark):
+    rng = random.Random(7)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    rows = [(i, "\nRead more\n".join(prose(9) for _ in range(9))) for i in range(30)]
+    rows += [(i, f"{prose(9)}\nAll rights reserved\n{prose(9)}") for i in range(30, 60)]
+    copy = f"{prose(9)}\nAll rights reserved\n{prose(9)}"
+    rows += [(i, copy) for i in range(60, 300)]
+    got = {r.doc_id: r.n_dropped for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(300)] == [7] + [8] * 29 + [0] + [1] * 269
+
+
 def test_leaks_are_found_exact_and_edited(spark):
     rng = random.Random(4)
     letters = lambda n: " ".join("".join(rng.choice("etaoinshr") for _ in range(rng.randrange(2, 9))) for _ in range(n))

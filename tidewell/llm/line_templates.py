@@ -102,9 +102,9 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     template = F.when(F.col("general"), F.xxhash64("leaf")).otherwise(F.xxhash64("leaf", "body"))
     known = materialize(lines.join(general, ["leaf", "body"], "left").select("doc_id", "line_no", "family", template.alias("template")), f"{folder}/known")
     recurring = (
-        known.groupBy("template", "family").agg(F.count("*").alias("lines"), F.min(F.struct("doc_id", "line_no")).alias("first"))
-        .groupBy("template").agg(F.count("*").alias("families"), F.sum("lines").alias("lines"), F.min("first").alias("first"))
-        .filter((F.col("families") >= min_documents) & (5 * F.col("families") >= F.col("lines")))
+        known.groupBy("template", "family").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+        .groupBy("template").agg(F.count("*").alias("families"), F.min("first").alias("first"))
+        .filter(F.col("families") >= min_documents)
     )
     return known.join(recurring, "template").filter(F.struct("doc_id", "line_no") > F.col("first")).groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped"))
 
