@@ -170,6 +170,15 @@ def test_repeats_and_copies_do_not_protect_recurring_lines(spark):
     assert [got[i] for i in range(300)] == [7] + [8] * 29 + [0] + [1] * 269
 
 
+def test_two_templates_with_the_same_beginning_are_both_dropped(spark):
+    rng = random.Random(8)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    forms = ["This page was last seen in %s by our readers", "This page was written by %s for the town paper"]
+    rows = [(i, f"{prose(9)}\n{forms[i % 2] % prose(1)}\n{prose(9)}") for i in range(60)]
+    got = {r.doc_id: r.n_dropped for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(60)] == [0, 0] + [1] * 58
+
+
 def test_leaks_are_found_exact_and_edited(spark):
     rng = random.Random(4)
     letters = lambda n: " ".join("".join(rng.choice("etaoinshr") for _ in range(rng.randrange(2, 9))) for _ in range(n))

@@ -2,8 +2,8 @@
 
 Lines are parsed by a tree of fixed depth: number of tokens, then the leading tokens, tokens
 with digits being variable fields.  Where the lines of one leaf agree in most positions, the
-other positions are variable fields too and the lines share one template; otherwise each
-distinct line is its own template.  Lines whose template recurs across many documents are
+other positions are variable fields too and the lines share one template; otherwise the leaf
+is split further, and what no split brings together is its own template.  Lines whose template recurs across many documents are
 dropped everywhere but in their first place.
 
 Copies of a document do not make its lines recur: templates are counted per family of copies.
@@ -73,21 +73,40 @@ def _families(lines: DataFrame, folder: str) -> DataFrame:
     return signed.join(groups, signed["key"] == groups["node"], "left").select("doc_id", F.coalesce("component", "key").alias("family"))
 
 
-def _templates(bodies: DataFrame) -> DataFrame:
-    """``leaf`` and its ``fields``: the token at each constant position, null at variable ones.
+def _templates(bodies: DataFrame, min_documents: int, folder: str) -> DataFrame:
+    """``leaf``, ``body`` and ``part`` of the lines that share a template with variable fields.
 
-    Only leaves whose lines agree in most positions, yet not in all, have a template.
+    Lines that agree in most positions, yet not in all, have a template.  The others are split
+    at the position with the fewest different tokens, two of them frequent, and vote again in
+    each part, until no part can hold a second template.
     """
-    votes = (
-        bodies.select("leaf", "lines", F.posexplode(F.split("body", " ")).alias("at", "token"))
-        .groupBy("leaf", "at", "token").agg(F.sum("lines").alias("votes"))
-        .groupBy("leaf", "at").agg(F.max_by("token", F.struct("votes", "token")).alias("token"), F.max("votes").alias("most"), F.sum("votes").alias("all"))
-    )
-    constant = F.when(2 * F.col("most") > F.col("all"), F.col("token"))
-    fields = votes.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("at", constant.alias("token")))).alias("fields"), F.count(constant).alias("constants"))
-    return fields.filter(
-        (F.col("constants") >= CONSTANT_SHARE * F.size("fields")) & (F.col("constants") > LEADING_TOKENS) & (F.col("constants") < F.size("fields"))
-    ).select("leaf", F.col("fields.token").alias("fields"))
+    parts, found, turn = bodies.filter(F.size(F.split("body", " ")) > LEADING_TOKENS + 1).withColumn("part", F.col("leaf")), None, 0
+    while True:
+        large = parts.groupBy("part").agg(F.sum("families").alias("all"), F.count("*").alias("bodies")).filter((F.col("all") >= min_documents) & (F.col("bodies") > 1))
+        parts = materialize(parts.join(large, "part", "left_semi"), f"{folder}/parts-{turn}")
+        if parts.isEmpty():
+            return parts.select("leaf", "body", "part") if found is None else found
+        votes = (
+            parts.select("part", "families", F.posexplode(F.split("body", " ")).alias("at", "token"))
+            .groupBy("part", "at", "token").agg(F.sum("families").alias("votes"))
+            .groupBy("part", "at").agg(
+                F.max_by("token", F.struct("votes", "token")).alias("token"), F.max("votes").alias("most"), F.sum("votes").alias("all"),
+                F.count("*").alias("tokens"), F.count_if(F.col("votes") >= min_documents).alias("frequent"),
+            )
+        )
+        constant = F.when(2 * F.col("most") > F.col("all"), F.col("token"))
+        shapes = votes.groupBy("part").agg(
+            F.array_sort(F.collect_list(F.struct("at", constant.alias("token")))).alias("fields"), F.count(constant).alias("constants"),
+            F.min(F.when(F.col("frequent") > 1, F.struct("tokens", "at"))).alias("split"),
+        )
+        agree = (F.col("constants") >= CONSTANT_SHARE * F.size("fields")) & (F.col("constants") > LEADING_TOKENS) & (F.col("constants") < F.size("fields"))
+        fits = F.forall(F.zip_with(F.split("body", " "), "fields.token", lambda token, field: field.isNull() | (token == field)), lambda same: same)
+        judged = parts.join(shapes, "part").select("leaf", "body", "families", "part", (agree & fits).alias("fits"), F.get(F.split("body", " "), F.col("split.at")).alias("token"))
+        judged = materialize(judged, f"{folder}/judged-{turn}")
+        fitting = judged.filter("fits").select("leaf", "body", "part")
+        found = fitting if found is None else found.union(fitting)
+        parts = judged.filter("not fits and token is not null").select("leaf", "body", "families", F.xxhash64("part", "token").alias("part"))
+        turn += 1
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -96,11 +115,9 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     lines = materialize(_lines(docs), f"{folder}/lines")
     busy = lines.groupBy("leaf").count().filter(F.col("count") >= min_documents)  # no template recurs elsewhere
     lines = materialize(lines.join(busy, "leaf", "left_semi").join(_families(lines, folder), "doc_id"), f"{folder}/busy")
-    bodies = lines.groupBy("leaf", "body").agg(F.count("*").alias("lines"))
-    fits = F.forall(F.zip_with(F.split("body", " "), "fields", lambda token, field: field.isNull() | (token == field)), lambda same: same)
-    general = bodies.join(_templates(bodies), "leaf").filter(fits).select("leaf", "body", F.lit(True).alias("general"))
-    template = F.when(F.col("general"), F.xxhash64("leaf")).otherwise(F.xxhash64("leaf", "body"))
-    known = materialize(lines.join(general, ["leaf", "body"], "left").select("doc_id", "line_no", "family", template.alias("template")), f"{folder}/known")
+    bodies = lines.groupBy("leaf", "body").agg(F.count_distinct("family").alias("families"))
+    template = F.when(F.col("part").isNotNull(), F.xxhash64("part")).otherwise(F.xxhash64("leaf", "body"))
+    known = materialize(lines.join(_templates(bodies, min_documents, folder), ["leaf", "body"], "left").select("doc_id", "line_no", "family", template.alias("template")), f"{folder}/known")
     recurring = (
         known.groupBy("template", "family").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
         .groupBy("template").agg(F.count("*").alias("families"), F.min("first").alias("first"))
