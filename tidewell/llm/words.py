@@ -107,14 +107,22 @@ class Words:
         return np.flatnonzero(np.arange(len(self.start)) + size <= last)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Words of a string column; null and empty texts have none."""
+def byte_set(*members: int | range) -> np.ndarray:
+    """Membership of each byte value, for ``split_words``."""
+    table = np.zeros(256, dtype=bool)
+    for member in members:
+        table[member] = True
+    return table
+
+
+def split_words(texts: pa.Array, separators: np.ndarray = _SPACE) -> Words:
+    """Words of a string column, parted by ``separators``; null and empty texts have none."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[bounds[0] : bounds[-1]] if raw else np.zeros(0, np.uint8)
     bounds = bounds - bounds[0]
-    space = _SPACE[data]
+    space = separators[data]
     before = np.ones(len(data) + 1, dtype=bool)  # a word may begin after position i - 1
     before[1:] = space
     before[bounds] = True
@@ -126,6 +134,13 @@ def split_words(texts: pa.Array) -> Words:
     return Words(data, bounds, start, end, np.searchsorted(start, bounds))
 
 
+def text_hashes(texts: pa.Array) -> np.ndarray:
+    """Hash of each whole value of a string column; null counts as empty."""
+    none = np.ones(256, dtype=bool)
+    whole = split_words(texts, none)
+    return whole.slice_hashes(whole.text_bounds[:-1], whole.text_bounds[1:])
+
+
 def chunks(batches: Iterator[pa.RecordBatch], column: str, most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in pieces of about ``most`` bytes of text, so that memory stays bounded.
 
