@@ -52,8 +52,10 @@ def test_tables_with_odd_rows(spark, lines, whole, texts):
     rows = [(i, t, "x") for i, t in enumerate(texts[-6:] + texts[:50])] + [(56, None, None), (57, "", "x"), (None, "no id", "x"), (1, "again", "x"), (1, "again", "x")]
     docs = spark.createDataFrame(rows, "doc_id int, text string, ids string").repartition(3)
     encoded = byte_pairs.encode_texts(docs, lines)
-    got = sorted(((r.doc_id, r.ids, bytes(r.decoded)) for r in byte_pairs.decode_ids(encoded, lines).collect()), key=repr)
-    assert got == sorted(((i, whole(t or ""), (t or "").encode()) for i, t, _ in rows), key=repr)
+    assert sorted(map(tuple, encoded.collect()), key=repr) == sorted(((i, whole(t or "")) for i, t, _ in rows), key=repr)
+    decoded = byte_pairs.decode_ids(encoded.selectExpr("doc_id", "if(size(ids) = 0, null, ids) ids"), lines).collect()
+    assert sorted(((r.doc_id, bytes(r.decoded)) for r in decoded), key=repr) == sorted(((i, (t or "").encode()) for i, t, _ in rows), key=repr)
+    assert byte_pairs.decode_ids(encoded.limit(0), lines).count() == 0
     assert byte_pairs.encode_texts(docs.limit(0), lines).count() == 0
 
 

@@ -17,16 +17,17 @@ A text without any such place is encoded again as a whole.  Decoding joins bytes
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewell.llm.words import chunks
 from tidewell.sources.tables import read_table
@@ -58,6 +59,7 @@ class BytePairs:
         for token, rank in ranks.items():
             self._tokens[rank] = token
         self._ranks = ranks
+        self.names = [str(rank) for rank in range(len(self._tokens))]
         self._encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._stay = lru_cache(1 << 16)(self._merge_apart)
 
@@ -126,32 +128,48 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, rank_lines: bytes) -> DataFrame:
-    """``doc_id`` and token ``ids`` of every row of ``docs``; null and empty texts have none."""
+def _encoded(docs: DataFrame, rank_lines: bytes, schema: str, report: Callable[[BytePairs, list[list[int]]], dict[str, pa.Array]]) -> DataFrame:
+    """``doc_id`` and what ``report`` makes of the token ids of each text."""
     lines = docs.sparkSession.sparkContext.broadcast(rank_lines)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _table(lines.value)
         for batch in chunks(batches, "text"):
-            ids = [table.encode(text) for text in pc.fill_null(batch.column("text"), "").to_pylist()]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            columns = report(table, [table.encode(text) for text in pc.fill_null(batch.column("text"), "").to_pylist()])
+            yield pa.record_batch([batch.column("doc_id"), *columns.values()], ["doc_id", *columns])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, {schema}")
+
+
+def encode_texts(docs: DataFrame, rank_lines: bytes) -> DataFrame:
+    """``doc_id`` and token ``ids`` of every row of ``docs``; null and empty texts have none."""
+    return _encoded(docs, rank_lines, "ids array<int>", lambda _, ids: {"ids": pa.array(ids, pa.list_(pa.int32()))})
 
 
 def decode_ids(encoded: DataFrame, rank_lines: bytes) -> DataFrame:
-    """``doc_id``, ``ids`` and the ``decoded`` bytes of every row of ``encoded``; null ids have none."""
+    """``doc_id`` and the ``decoded`` bytes of every row of ``encoded``; null ``ids`` have none."""
     lines = encoded.sparkSession.sparkContext.broadcast(rank_lines)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _table(lines.value)
         for batch in batches:
-            texts = [table.decode(ids or []) for ids in batch.column("ids").to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
+            ids = batch.column("ids")
+            bounds = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())
+            texts = [table.decode(part.tolist()) for part in np.split(ids.flatten().to_numpy(), bounds[:-1])]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(texts[: batch.num_rows], pa.binary())], ["doc_id", "decoded"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids array<int>, decoded binary")
+    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, decoded binary")
+
+
+def _digests(table: BytePairs, ids: list[list[int]]) -> dict[str, pa.Array]:
+    name = table.names.__getitem__
+    return {
+        "n_tokens": pa.array(map(len, ids), pa.int64()),
+        "ids_sha256": pa.array([hashlib.sha256(",".join(map(name, of_text)).encode()).hexdigest() for of_text in ids], pa.string()),
+        "decoded_sha256": pa.array([hashlib.sha256(table.decode(of_text)).hexdigest() for of_text in ids], pa.string()),
+    }
 
 
 def token_digests(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
@@ -160,10 +178,4 @@ def token_digests(spark: SparkSession, data_dir: str, rank_file: str | None = No
     ``rank_file`` is by default the one for many languages in the folder TOKENIZER_DIR.
     """
     ranks = read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    decoded = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks)
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return _encoded(read_table(spark, data_dir, "documents"), ranks, "n_tokens long, ids_sha256 string, decoded_sha256 string", _digests)
