@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.numeric import half_away_cents_mean, round_half_away, to_cents
+from tidewell.functions.text import strip_white_space
+
+ALERT = "ALERTE"
 
 
 def bound_lateness(df: DataFrame, delay: str, time_col: str = "timestamp") -> DataFrame:
@@ -55,6 +58,37 @@ def tumbling_avg(
     return _flatten(agg, key, [_mean_of("_cents", "_n").alias("avg_temperature")])
 
 
+def tumbling_sums(df: DataFrame, size: str = "1 minute", time_col: str = "timestamp", key: str = "sensor_id", value: str = "temperature") -> DataFrame:
+    """Sum in hundredths (``cents``) and number (``n``) of the non-null values per key and window.
+
+    Sums of parts of a table add up to those of the whole; ``mean_of_sums`` makes means of them.
+    """
+    agg = _grouped(df, size, None, time_col, key).agg(F.sum(to_cents(F.col(value))).alias("cents"), F.count(value).alias("n"))
+    return _flatten(agg, key, [F.coalesce("cents", F.lit(0)).alias("cents"), "n"])
+
+
+def mean_of_sums(sums: DataFrame, key: str = "sensor_id") -> DataFrame:
+    """``tumbling_avg`` from sums over all its parts."""
+    return sums.select("window_start", "window_end", key, _mean_of("cents", "n").alias("avg_temperature"))
+
+
+def alert_windows(readings: DataFrame, statuses: DataFrame, size: str = "1 minute") -> DataFrame:
+    """``alert_count`` and ``avg_temperature`` per sensor and window with a reading or an alert.
+
+    An alert is a report whose status is ``ALERTE`` apart from case and white space around it.
+    Both tables go through one aggregation instead of a join, so no alert counts twice and on
+    streams neither side waits for the other.
+    """
+    alerts = statuses.where(F.upper(strip_white_space("status")) == ALERT)
+    both = readings.select("timestamp", "sensor_id", "temperature", F.lit(0).alias("alert")).union(
+        alerts.select("timestamp", F.col("sensor_id").cast("string"), F.lit(None).cast("float"), F.lit(1))
+    )
+    agg = _grouped(both, size, None, "timestamp", "sensor_id").agg(
+        F.sum("alert").alias("alert_count"), F.sum(to_cents(F.col("temperature"))).alias("_cents"), F.count("temperature").alias("_n")
+    )
+    return _flatten(agg, "sensor_id", ["alert_count", _mean_of("_cents", "_n").alias("avg_temperature")])
+
+
 def sliding_avg(
     df: DataFrame,
     size: str = "2 minutes",

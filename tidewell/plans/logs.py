@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewell.operators import logs
+from tidewell.operators import logs, requests
 from tidewell.session import default_state_partitions, materialize, run_folder
 from tidewell.sources.streams import stream_table
 from tidewell.sources.tables import table_path
@@ -115,6 +116,21 @@ def merge_partial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counts_with_text(spark, counts, "key", "merge_partial_counts")
 
 
+def client_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of every client, parted by more than thirty minutes without a request."""
+    return requests.client_visits(requests.request_times(_lines(spark, data_dir)))
+
+
+def hourly_traffic_report(spark: SparkSession, data_dir: str, rejected: str | None = None) -> DataFrame:
+    """Requests, clients, errors and bytes per hour; unreadable lines are written unchanged to ``rejected``.
+
+    Without ``rejected`` they go to a new folder under the shared checkpoint folder.
+    """
+    parsed = requests.parse_requests(_lines(spark, data_dir))
+    parsed.where(F.col("time").isNull()).select("value").write.parquet(rejected or f"{run_folder(spark, 'hourly_traffic_report')}/rejected")
+    return requests.hourly_traffic(parsed)
+
+
 # DuckDB statements stating what the jobs above return, over views named like the tables.
 _WS = (
     "\\t\\n\\x{0B}\\f\\r\\x{1C}-\\x{1F} \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
@@ -165,3 +181,22 @@ MERGE_PARTIAL_COUNTS_SQL = f"""
     SELECT key, sum(TRY_CAST(cnt AS BIGINT))::BIGINT AS hits FROM c
     WHERE regexp_full_match(cnt, '[+-]?[0-9]+') AND TRY_CAST(cnt AS BIGINT) IS NOT NULL
     GROUP BY key"""
+
+_REQUEST_HEAD = f"^([^{_WS}]+) [^{_WS}]+ [^{_WS}]+ \\[([0-9]{{2}}/[A-Z][a-z]{{2}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}})\\]"
+_LOG_TIME = "make_timestamp(epoch_us(try_strptime(p.stamp, '%d/%b/%Y:%H:%M:%S %z')))"
+CLIENT_VISITS_SQL = f"""
+    WITH s AS (SELECT regexp_extract({_STRIPPED}, '{_REQUEST_HEAD}', ['client', 'stamp']) AS p FROM access_lines),
+    t AS (SELECT p.client AS client, {_LOG_TIME} AS time FROM s WHERE p.stamp <> ''),
+    g AS (SELECT *, coalesce(time - lag(time) OVER w > INTERVAL 1800 SECOND, true)::INT AS new
+          FROM t WHERE time IS NOT NULL WINDOW w AS (PARTITION BY client ORDER BY time)),
+    v AS (SELECT *, sum(new) OVER (PARTITION BY client ORDER BY time) AS visit FROM g)
+    SELECT client, min(time) AS visit_start, max(time) AS visit_end, count(*)::BIGINT AS requests
+    FROM v GROUP BY client, visit"""
+HOURLY_TRAFFIC_REPORT_SQL = f"""
+    WITH s AS (SELECT regexp_extract({_STRIPPED}, '(?s){_REQUEST_HEAD} ".*?" ([0-9]{{3}}) ([0-9]+|-)( .*)?$',
+                                     ['client', 'stamp', 'status', 'size']) AS p FROM access_lines),
+    t AS (SELECT p.client AS client, {_LOG_TIME} AS time, p.status::INT AS status,
+                 CASE p.size WHEN '-' THEN 0 ELSE p.size::HUGEINT END AS size FROM s WHERE p.stamp <> '')
+    SELECT date_trunc('hour', time) AS hour, count(*)::BIGINT AS requests, count(DISTINCT client)::BIGINT AS clients,
+           count(*) FILTER (status >= 400)::BIGINT AS errors, sum(size)::BIGINT AS bytes
+    FROM t WHERE time IS NOT NULL GROUP BY 1"""

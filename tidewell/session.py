@@ -60,5 +60,5 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def default_state_partitions(spark: SparkSession) -> int:
-    """Partitions for streaming state: one per task slot of the cluster."""
-    return max(1, spark.sparkContext.defaultParallelism)
+    """Partitions of streaming state: the session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

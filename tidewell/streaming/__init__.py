@@ -2,16 +2,20 @@
 
 from tidewell.streaming.sinks import (
     append_stream,
+    merge_stream,
+    newest_rows,
     read_latest_version,
+    read_merged,
     run_bounded,
     snapshot_stream,
-    upsert_stream,
 )
 
 __all__ = [
     "append_stream",
+    "merge_stream",
+    "newest_rows",
     "read_latest_version",
+    "read_merged",
     "run_bounded",
     "snapshot_stream",
-    "upsert_stream",
 ]
