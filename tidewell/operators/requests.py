@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.text import WHITE_SPACE, strip_white_space
 
-MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
 VISIT_GAP = 1800
 SLICE = 3600
 
@@ -22,16 +21,9 @@ _HEAD = rf"^{_WORD} {_WORD} {_WORD} \[({_STAMP})\]"
 _TAIL = r' "(?s:.*?)" ([0-9]{3} (?:[0-9]+|-))(?: (?s:.*))?$'
 
 
-def log_time(stamp: Column) -> Column:
+def log_time(stamp: Column | str) -> Column:
     """The instant of a time like ``22/Apr/2024:13:05:09 +0000``; null if there is no such time."""
-    part = lambda at, size: F.substring(stamp, at, size)
-    number = lambda at, size: part(at, size).try_cast("int")
-    place = F.instr(F.lit(MONTHS), part(4, 3))
-    month = F.when(place % 3 == 1, F.floor((place + 2) / 3).cast("int"))
-    local = F.try_make_timestamp(number(8, 4), month, number(1, 2), number(13, 2), number(16, 2), number(19, 2).cast("decimal(16,6)"), F.lit("UTC"))
-    ahead = number(23, 2) * 3600 + number(25, 2) * 60
-    offset = F.when(number(23, 2) < 24, F.when(part(22, 1) == "-", -ahead).otherwise(ahead))
-    return F.timestamp_seconds(F.unix_seconds(local) - offset)
+    return F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
 
 
 def request_times(lines: DataFrame, line_col: str = "value") -> DataFrame:
@@ -47,15 +39,17 @@ def parse_requests(lines: DataFrame, line_col: str = "value") -> DataFrame:
     ``size`` is a decimal, as logs may claim more than 64 bits; ``-`` is 0.
     """
     line = strip_white_space(line_col)
-    answer = F.regexp_extract(line, _HEAD + _TAIL, 2)
-    time = F.when(answer != "", log_time(F.regexp_extract(line, _HEAD, 1)))
-    size = F.substring_index(answer, " ", -1)
-    return (
-        lines.withColumn("time", time)
-        .withColumn("client", F.when(F.col("time").isNotNull(), F.substring_index(line, " ", 1)))
-        .withColumn("status", F.when(F.col("time").isNotNull(), F.substring(answer, 1, 3).try_cast("int")))
-        .withColumn("size", F.when(F.col("time").isNotNull(), F.when(size == "-", F.lit(0)).otherwise(size.try_cast("decimal(38,0)"))))
-    )
+    # One match gives what follows the request; client and time have fixed places before it.
+    answered = lines.withColumn("_answer", F.regexp_extract(line, _HEAD + _TAIL, 2))
+    stamp = F.substring(F.substring_index(F.substring_index(line, " ", 5), "[", -1), 1, 26)
+    timed = answered.withColumn("time", F.when(F.col("_answer") != "", log_time(stamp)))
+    readable = lambda value: F.when(F.col("time").isNotNull(), value)
+    size = F.substring_index("_answer", " ", -1)
+    return timed.withColumns({
+        "client": readable(F.substring_index(line, " ", 1)),
+        "status": readable(F.substring("_answer", 1, 3).try_cast("int")),
+        "size": readable(F.when(size == "-", F.lit(0)).otherwise(size.try_cast("decimal(38,0)"))),
+    }).drop("_answer")
 
 
 def hourly_traffic(requests: DataFrame) -> DataFrame:
