@@ -5,6 +5,7 @@ import os
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
 from tidewell.operators import descent, regression
@@ -154,7 +155,7 @@ def test_copies_of_one_example_spread_over_shards(spark):
     # One example repeated 10,000 times next to two others: every copy is walked once.
     rows = [(1, 0.5, 1.0)] * 10_000 + [(2, -1.0, -1.0), (3, 1.0, 0.0)]
     scaled = spark.createDataFrame(rows, "point_id long, x_std double, y_std double")
-    spread = descent.spread_copies(scaled, 0, 10, "point_id", "x_std", "y_std")
+    spread = descent.spread_copies(scaled, 0, 10, "point_id", ["x_std", "y_std"])
     assert spread.count() == 10_002
     sizes = [r["count"] for r in spread.groupBy("_shard").count().collect()]
     assert max(sizes) < 2_000
@@ -207,3 +208,101 @@ def test_multifeature_jobs_match_numpy(spark, data_root, folder):
             assert np.allclose(history[it].theta, theta, atol=1e-6)
             assert history[it].cost == pytest.approx(error @ error / (2 * len(y)), abs=1e-6)
         theta = theta - 0.1 * design.T @ error / len(y)
+
+
+def test_shards_walk_like_single_updates():
+    rng = np.random.default_rng(2)
+    sizes, start = np.array([5, 1, 9]), np.array([0.5, -1.0, 2.0])
+    design, label = np.column_stack([np.ones(15), rng.normal(size=(15, 2))]), rng.normal(size=15)
+    found = descent.walk_shards(design, label, sizes, start, 0.1, 4)
+    for shard, (first, n) in enumerate(zip([0, 5, 6], sizes)):
+        theta, path = start, [start]
+        for z, y in zip(design[first : first + n], label[first : first + n]):
+            theta = theta - 0.1 * (theta @ z - y) * z
+            path.append(theta)
+        assert np.allclose(found[:, shard], [path[round(k * n / 4)] for k in range(5)])
+
+
+def test_stochastic_descent_in_two_features(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(20_000, 2))
+    rows = [(i, *map(float, z), float(1 + z @ [2, -3])) for i, z in enumerate(x)]
+    table = spark.createDataFrame(rows, "point_id long, a double, b double, y double")
+
+    class Cost:
+        m = len(rows)
+        cost = staticmethod(lambda *theta: 0.0)
+
+    last = descent.stochastic_descent(table, Cost, (0.0, 0.0, 0.0), 0.05, 1000, features=("a", "b"), label="y")[-1]
+    assert last[1:4] == pytest.approx([1, 2, -3], abs=1e-6)
+
+
+@pytest.mark.parametrize("batch_size,copies", [(256, 1), (7, 1), (100, 5000), (10**6, 3)])
+def test_batches_differ_by_at_most_one_row(spark, monkeypatch, batch_size, copies):
+    monkeypatch.setattr(descent, "NUMBERED_TOGETHER", 500)
+    table = spark.range(3001).selectExpr("id % 2900 as a").union(spark.range(copies).selectExpr("0L as a"))
+    m = table.count()
+    batches = -(-m // batch_size)
+    dealt = descent.number_batches(table, ["a"], m, batches)
+    sizes = [r.n for r in dealt.groupBy("batch").agg(F.sum("copies").alias("n")).collect()]
+    assert len(sizes) == batches and sum(sizes) == m and max(sizes) - min(sizes) <= 1
+    assert {tuple(r) for r in dealt.groupBy("a").agg(F.sum("copies")).collect()} == {tuple(r) for r in table.groupBy("a").count().collect()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_multifeature_minibatches_match_numpy(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    table = spark.read.parquet(f"{data_dir}/training_examples.parquet").dropna(subset=[*plans.FEATURES, "y"])
+    z = table.select(*plans.FEATURES, "y").toPandas().to_numpy(dtype=float)
+    mean, sd = z.mean(axis=0), z.std(axis=0)
+    z = (z - mean) / sd
+    design, y = np.column_stack([np.ones(len(z)), z[:, :5]]), z[:, 5]
+    cost = lambda theta: ((design @ theta - y) ** 2).mean() / 2
+    got = plans.multifeature_minibatch_descent(spark, data_dir).orderBy("pass_no").collect()
+    batches = -(-len(z) // 256)
+    assert [r.updates for r in got] == [batches * k for k in range(-(-1000 // batches) + 1)]
+    assert all(r.cost == pytest.approx(cost(np.array(r.theta)), abs=1e-8) for r in got)
+    assert got[-1].cost - cost(np.linalg.lstsq(design, y, rcond=None)[0]) < 0.01
+
+    # One pass equals updating batch by batch.
+    scaled = spark.createDataFrame([tuple(map(float, r)) for r in z], "a double, b double, c double, d double, e double, y double")
+    names = scaled.columns
+    dealt = descent.number_batches(scaled, names, len(z), batches)
+    theta, rows = np.zeros(6), dealt.toPandas().to_numpy(dtype=float)
+    for batch in range(batches):
+        part = rows[rows[:, 0] == batch]
+        part = np.repeat(part, part[:, -1].astype(int), axis=0)
+        d = np.column_stack([np.ones(len(part)), part[:, 1:6]])
+        theta = theta - 0.1 * d.T @ (d @ theta - part[:, 6]) / len(part)
+    whole = descent.pass_map(dealt, names[:5], "y", batches, 0.1) @ np.append(np.zeros(6), 1.0)
+    assert np.allclose(whole[:6], theta, atol=1e-10)
+
+
+@pytest.mark.parametrize("folder,move", [("sf0.01", 0.0), ("odd", 0.0), ("odd", 1e6)])
+def test_degree_selection_matches_numpy(spark, data_root, scratch, folder, move):
+    points = spark.read.parquet(os.path.join(data_root, folder, "training_points.parquet"))
+    points.withColumn("x", F.col("x") + move).write.parquet(f"{scratch}/training_points.parquet")
+    frame = points.dropna(subset=["x", "y"]).toPandas()
+    x, y, fold = frame["x"].to_numpy(), frame["y"].to_numpy(), frame["point_id"].to_numpy() % 5
+    got = plans.polynomial_degree_selection(spark, scratch).orderBy("degree").collect()
+    half_mean = lambda e: e @ e / (2 * len(x))
+    for row in got:
+        fit = lambda keep: np.polynomial.Legendre.fit(x[keep], y[keep], row.degree)
+        left_out = np.concatenate([fit(fold != k)(x[fold == k]) - y[fold == k] for k in range(5)])
+        assert row.fit_cost == pytest.approx(half_mean(fit(fold >= 0)(x) - y), rel=1e-8)
+        assert row.cv_cost == pytest.approx(half_mean(left_out), rel=1e-8)
+    assert [r.best for r in got] == [r.cv_cost == min(q.cv_cost for q in got) for r in got]
+
+
+def test_degree_selection_needs_enough_values(spark):
+    table = spark.range(50).selectExpr("id point_id", "double(id % 5) x", "double(id) y")
+    with pytest.raises(regression.RankDeficientError):
+        regression.polynomial_costs(table, "x", "y", F.pmod("point_id", F.lit(5)).cast("int"), 5, range(1, 6))
+
+
+def test_standardization_statistics_go_where_asked(spark, sf_small, scratch):
+    scaled = plans.standardize_points(spark, sf_small, f"{scratch}/statistics")
+    kept = spark.read.parquet(f"{scratch}/statistics").first()
+    back = scaled.select((F.col("x_std") * kept.sd_x + kept.mean_x).alias("x"))
+    points = spark.read.parquet(f"{sf_small}/training_points.parquet").dropna(subset=["x", "y"])
+    assert sorted(r.x for r in back.collect()) == pytest.approx(sorted(r.x for r in points.collect()))

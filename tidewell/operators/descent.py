@@ -12,14 +12,15 @@ executors and only per-iteration parameters or per-batch sums come back.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewell.operators.regression import FeatureMoments, LineMoments
+from tidewell.operators.regression import FeatureMoments, LineMoments, feature_moments
 
 HISTORY_SCHEMA = "iteration int, theta0 double, theta1 double, cost double"
 
@@ -88,18 +89,29 @@ def multifeature_descent(
 
     ``theta`` has the intercept first.  A constant column counts as all zeros.
     """
+    products, with_label, _ = _standard_products(mo)
+    cost = standard_cost(mo)
+    theta, history = np.zeros(len(with_label)), []
+    for it in range(max_iter + 1):
+        history.append((it, theta.tolist(), cost(theta)))
+        theta = theta - alpha * (products @ theta - with_label)
+    return history
+
+
+def _standard_products(mo: FeatureMoments) -> tuple[np.ndarray, np.ndarray, float]:
+    """Mean products of the standardized columns: the constant 1 and the features with each other, with the label, and its square."""
     sd = np.sqrt(np.diag(mo.cov))
     scale = np.divide(1.0, sd, out=np.zeros_like(sd), where=sd > 0)
     corr = mo.cov * np.outer(scale, scale)
-    products = np.eye(len(sd))  # of the constant 1 and the features; their means are zero
+    products = np.eye(len(sd))  # standardized columns have zero means
     products[1:, 1:] = corr[:-1, :-1]
-    with_label = np.append(0.0, corr[:-1, -1])
-    theta, history = np.zeros(len(sd)), []
-    for it in range(max_iter + 1):
-        cost = (theta @ products @ theta - 2 * theta @ with_label + corr[-1, -1]) / 2
-        history.append((it, theta.tolist(), float(cost)))
-        theta = theta - alpha * (products @ theta - with_label)
-    return history
+    return products, np.append(0.0, corr[:-1, -1]), float(corr[-1, -1])
+
+
+def standard_cost(mo: FeatureMoments) -> Callable[[np.ndarray], float]:
+    """The cost of parameters, the intercept first, over all standardized examples."""
+    products, with_label, square = _standard_products(mo)
+    return lambda theta: float(theta @ products @ theta - 2 * theta @ with_label + square) / 2
 
 
 def learning_rate_sweep(
@@ -125,9 +137,7 @@ def learning_rate_sweep(
 COPY_CHUNK = 4096
 
 
-def spread_copies(
-    scaled: DataFrame, seed: int, shards: int, id_col: str, xs: str, ys: str
-) -> DataFrame:
+def spread_copies(scaled: DataFrame, seed: int, shards: int, id_col: str, columns: list[str]) -> DataFrame:
     """One row per example copy with a shard and a walk order derived from its key.
 
     Copies are counted by a partial aggregation, expanded chunk by chunk after a shuffle of
@@ -135,7 +145,7 @@ def spread_copies(
     cannot overload one shard.  Shard and order depend only on the data and ``seed``, not
     on how the input is partitioned.
     """
-    distinct = scaled.groupBy(id_col, xs, ys).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct = scaled.groupBy(id_col, *columns).agg(F.count(F.lit(1)).alias("_copies"))
     last_chunk = F.floor((F.col("_copies") - 1) / F.lit(COPY_CHUNK))
     chunks = distinct.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
     spread = chunks.repartition(id_col, "_chunk")
@@ -143,8 +153,7 @@ def spread_copies(
     last = F.least(first + F.lit(COPY_CHUNK), F.col("_copies")) - 1
     copies = spread.withColumn("_k", F.explode(F.sequence(first, last)))
     return copies.select(
-        xs,
-        ys,
+        *columns,
         F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col("_k")), F.lit(shards)).alias("_shard"),
         F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col("_k")).alias("_order"),
         F.col(id_col).alias("_id"),
@@ -152,64 +161,70 @@ def spread_copies(
     )
 
 
+# Shards that one task walks at the same time.
+SHARDS_TOGETHER = 256
+
+
+def walk_shards(design: np.ndarray, label: np.ndarray, sizes: np.ndarray, theta: np.ndarray, alpha: float, marks: int) -> np.ndarray:
+    """Parameters of each shard after each of ``marks`` equal parts of its walk, the start first.
+
+    The rows of ``design`` (with a leading 1) and ``label`` are the shards' examples one after
+    another, ``sizes`` of them each.  Every step updates all shards that still have an example.
+    """
+    first = np.cumsum(sizes) - sizes
+    at = np.rint(np.arange(marks + 1)[:, None] * sizes / marks).astype(np.int64)
+    now = np.tile(theta.astype(float), (len(sizes), 1))
+    found = np.empty((marks + 1, *now.shape))
+    with np.errstate(all="ignore"):
+        for step in range(int(sizes.max(initial=0)) + 1):
+            mark, shard = np.nonzero(at == step)
+            found[mark, shard] = now[shard]
+            walking = np.flatnonzero(step < sizes)
+            z, y = design[first[walking] + step], label[first[walking] + step]
+            error = np.einsum("ij,ij->i", now[walking], z) - y
+            now[walking] -= alpha * error[:, None] * z
+    return found
+
+
 def stochastic_descent(
     scaled: DataFrame,
     sm: StandardMoments,
-    theta: tuple[float, float],
+    theta: tuple[float, ...],
     alpha: float,
     max_iter: int,
     seed: int = 0,
     shard_size: int | None = None,
     id_col: str = "point_id",
-    xs: str = "x_std",
-    ys: str = "y_std",
-) -> list[tuple[int, float, float, float]]:
+    features: tuple[str, ...] = ("x_std",),
+    label: str = "y_std",
+) -> list[tuple]:
     """One example per update, in one pass over every example, by parameter mixing.
 
     The examples are hashed into about m / ``shard_size`` shards (``shard_size`` defaults
     to ``max_iter``), so a shard holds about ``max_iter`` examples.  Each shard starts at
-    ``theta`` and walks its examples in a seeded hash order, updating after every example.
-    Iteration t reports the mean over shards of the parameters after a fraction t /
-    max_iter of each shard's walk (about t updates) and its cost over all examples.
+    ``theta``, the intercept first, and walks its examples in a seeded hash order, updating
+    after every example.  Iteration t reports the mean over shards of the parameters after a
+    fraction t / max_iter of each shard's walk (about t updates) and its cost over all examples.
     """
-    t_start = (float(theta[0]), float(theta[1]))
-    size = int(shard_size or max_iter)
-    shards = max(1, int(math.ceil(sm.m / size))) if sm.m else 1
-    keyed = spread_copies(scaled, seed, shards, id_col, xs, ys)
+    start, names = np.array(theta, dtype=float), [f"theta{i}" for i in range(len(theta))]
+    shards = max(1, math.ceil(sm.m / int(shard_size or max_iter)))
+    columns = [*features, label]
+    keyed = spread_copies(scaled, seed, shards, id_col, columns).withColumn("_block", F.floor(F.col("_shard") / SHARDS_TOGETHER))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_order", "_id", "_k"])
-        x = pdf[xs].to_numpy(dtype=float)
-        y = pdf[ys].to_numpy(dtype=float)
-        n = len(x)
-        walk0 = np.empty(n + 1)
-        walk1 = np.empty(n + 1)
-        t0, t1 = t_start
-        walk0[0], walk1[0] = t0, t1
-        with np.errstate(all="ignore"):
-            for k in range(n):
-                r = t0 + t1 * x[k] - y[k]
-                t0, t1 = t0 - alpha * r, t1 - alpha * r * x[k]
-                walk0[k + 1], walk1[k + 1] = t0, t1
-        at = np.minimum(n, np.rint(np.arange(max_iter + 1) * n / max_iter).astype(np.int64))
-        return pd.DataFrame(
-            {
-                "iteration": np.arange(max_iter + 1, dtype=np.int32),
-                "theta0": walk0[at],
-                "theta1": walk1[at],
-            }
-        )
+        pdf = pdf.sort_values(["_shard", "_order", "_id", "_k"])
+        design = np.column_stack([np.ones(len(pdf)), pdf[list(features)].to_numpy(dtype=float)])
+        sizes = np.unique(pdf["_shard"].to_numpy(), return_counts=True)[1]
+        walked = walk_shards(design, pdf[label].to_numpy(dtype=float), sizes, start, alpha, max_iter)
+        sums = pd.DataFrame(walked.sum(axis=1), columns=names)
+        sums.insert(0, "iteration", np.arange(max_iter + 1, dtype=np.int32))
+        sums.insert(1, "shards", len(sizes))
+        return sums
 
-    per_shard = keyed.groupBy("_shard").applyInPandas(
-        run, "iteration int, theta0 double, theta1 double"
-    )
-    mixed = per_shard.groupBy("iteration").agg(
-        F.avg("theta0").alias("theta0"), F.avg("theta1").alias("theta1")
-    )
-    rows = sorted(mixed.collect(), key=lambda r: r["iteration"])
-    if not rows:
-        return [(0, t_start[0], t_start[1], sm.cost(*t_start))]
-    return [(int(r["iteration"]), r["theta0"], r["theta1"], sm.cost(r["theta0"], r["theta1"])) for r in rows]
+    by_block = keyed.groupBy("_block").applyInPandas(run, f"iteration int, shards long, {', '.join(f'{n} double' for n in names)}")
+    mixed = by_block.groupBy("iteration").agg(*((F.sum(n) / F.sum("shards")).alias(n) for n in names))
+    rows = [(r[0], *r[1:]) for r in sorted(mixed.collect())] or [(0, *map(float, theta))]
+    return [(*row, sm.cost(*row[1:])) for row in rows]
 
 
 def minibatch_descent(
@@ -218,21 +233,20 @@ def minibatch_descent(
     theta: tuple[float, float],
     alpha: float,
     max_iter: int,
-    n_batches: int | None = None,
+    batch_size: int = 256,
     seed: int = 0,
     id_col: str = "point_id",
     xs: str = "x_std",
     ys: str = "y_std",
 ) -> list[tuple[int, float, float, float]]:
-    """One update per mini-batch; examples are hashed into ``n_batches`` batches.
+    """One update per mini-batch; examples are hashed into batches of about ``batch_size``.
 
-    By default there are ``max_iter`` batches, so the run is one pass over every example.
-    One aggregation gives each batch's sums; iteration t steps with batch t mod n_batches
+    One aggregation gives each batch's sums; iteration t steps with batch t modulo their number
     (an empty batch leaves the parameters unchanged).  The cost is over all examples.
     """
-    nb = int(n_batches or max_iter)
+    nb = max(1, math.ceil(sm.m / batch_size))
     keyed = scaled.withColumn("_batch", F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(nb)))
-    sums = keyed.groupBy("_batch").agg(
+    sums = keyed.where(F.col("_batch") < max_iter).groupBy("_batch").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(xs).alias("sx"),
         F.sum(ys).alias("sy"),
@@ -252,3 +266,95 @@ def minibatch_descent(
                 t0, t1 = t0 - alpha * g0, t1 - alpha * g1
             history.append((it, t0, t1, sm.cost(t0, t1)))
     return history
+
+
+# ---------------------------------------------------------------------------------------
+# Mini-batches of an exact size, in any number of features
+
+# Examples that are put in order together when rows are numbered.
+NUMBERED_TOGETHER = 100_000
+
+
+def number_batches(df: DataFrame, columns: list[str], m: int, batches: int, seed: int = 0) -> DataFrame:
+    """``batch``, ``columns`` and ``copies``: the ``m`` rows dealt into batches of equal size to within one.
+
+    Rows are numbered in a seeded hash order: within buckets of bounded size, each beginning
+    where the ones before end.  Copies of a row are numbered as one range, which may span
+    several batches, so that a row with any number of copies is one row here.
+    """
+    counted = df.groupBy(*columns).agg(F.count("*").alias("copies")).withColumn("order", F.xxhash64(F.lit(seed), *columns))
+    buckets = math.ceil(m / NUMBERED_TOGETHER)
+    placed = counted.withColumn("bucket", F.pmod("order", F.lit(buckets)))
+    totals = placed.groupBy("bucket").agg(F.sum("copies").alias("rows"))
+    ahead = totals.select("bucket", (F.sum("rows").over(Window.orderBy("bucket")) - F.col("rows")).alias("ahead"))
+    within = F.sum("copies").over(Window.partitionBy("bucket").orderBy("order", *columns).rowsBetween(Window.unboundedPreceding, 0))
+    ranges = placed.withColumn("end", within).join(ahead, "bucket").withColumn("end", F.col("end") + F.col("ahead")).withColumn("begin", F.col("end") - F.col("copies"))
+
+    size, longer = m // batches, m % batches  # the first batches have one row more
+    edge = longer * (size + 1)
+    batch_of = lambda at: F.when(at < edge, F.floor(at / (size + 1))).otherwise(longer + F.floor((at - edge) / size))
+    start_of = lambda batch: batch * size + F.least(batch, F.lit(longer))
+    spread = ranges.withColumn("batch", F.explode(F.sequence(batch_of(F.col("begin")), batch_of(F.col("end") - 1))))
+    batch = F.col("batch")
+    return spread.select("batch", *columns, (F.least("end", start_of(batch + 1)) - F.greatest("begin", start_of(batch))).alias("copies"))
+
+
+def pass_map(batched: DataFrame, features: list[str], label: str, batches: int, alpha: float) -> np.ndarray:
+    """What one pass of mini-batch updates does to the parameters, as one matrix.
+
+    An update by a batch is an affine map of the parameters, given by the batch's sums.  Maps
+    combine by matrix products, so runs of consecutive batches are combined on the executors,
+    and only one matrix for each run reaches the driver.  The result is that of updating batch
+    by batch.  It applies to the parameters, the intercept first, followed by a 1.
+    """
+    z = [F.lit(1.0), *(F.col(f) for f in features)]
+    d, weight = len(z), F.col("copies")
+    pairs = [(i, j) for i in range(d) for j in range(i, d)]
+    sums = batched.groupBy("batch").agg(
+        F.sum("copies").alias("n"),
+        *(F.sum(weight * z[i] * z[j]).alias(f"s_{i}_{j}") for i, j in pairs),
+        *(F.sum(weight * z[i] * F.col(label)).alias(f"t_{i}") for i in range(d)),
+    )
+    run = math.ceil(math.sqrt(batches))
+
+    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("batch")
+        maps = np.zeros((len(pdf), d + 1, d + 1))
+        scale = alpha / pdf["n"].to_numpy(dtype=float)
+        for i, j in pairs:
+            maps[:, i, j] = maps[:, j, i] = -scale * pdf[f"s_{i}_{j}"]
+        for i in range(d):
+            maps[:, i, d] = scale * pdf[f"t_{i}"]
+        whole = np.eye(d + 1)
+        for one in maps + np.eye(d + 1):
+            whole = one @ whole
+        return pd.DataFrame({"run": [pdf["batch"].iloc[0] // run], "map": [whole.ravel()]})
+
+    rows = sums.groupBy(F.floor(F.col("batch") / run)).applyInPandas(combine, "run long, map array<double>").collect()
+    whole = np.eye(d + 1)
+    for row in sorted(rows):
+        whole = np.reshape(row["map"], (d + 1, d + 1)) @ whole
+    return whole
+
+
+def multifeature_minibatch_descent(
+    df: DataFrame, features: list[str], label: str, alpha: float = 0.1, batch_size: int = 256, least_updates: int = 1000, seed: int = 0
+) -> list[tuple[int, int, list[float], float]]:
+    """``(pass_no, updates, theta, cost)`` of mini-batch descent from zeros on standardized columns.
+
+    Examples are the rows without a null in these columns.  A pass uses each once, in batches of
+    ``batch_size`` or a little less; there are as many passes as ``least_updates`` take.
+    """
+    mo = feature_moments(df, features, label)
+    columns, sd = [*features, label], np.sqrt(np.diag(mo.cov))
+    scaled = df.dropna(subset=columns).select(
+        *(((F.col(c) - float(mean)) / float(s) if s > 0 else F.lit(0.0)).alias(c) for c, mean, s in zip(columns, mo.means, sd))
+    )
+    batches = math.ceil(mo.m / batch_size)
+    once = pass_map(number_batches(scaled, columns, mo.m, batches, seed), features, label, batches, alpha)
+    cost = standard_cost(mo)
+    theta, history = np.append(np.zeros(len(columns)), 1.0), []
+    for number in range(math.ceil(least_updates / batches) + 1):
+        history.append((number, number * batches, theta[:-1].tolist(), cost(theta[:-1])))
+        theta = once @ theta
+    return history

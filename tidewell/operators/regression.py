@@ -191,6 +191,53 @@ def fit_centred_polynomial(df: DataFrame, x: str, y: str, degree: int = 2) -> Po
     return PolynomialFit(mo.mean_x, mo.sd_x, fit_least_squares(with_powers, names, "y"))
 
 
+def polynomial_costs(df: DataFrame, x: str, y: str, fold: Column, folds: int, degrees: range) -> list[tuple[int, float, float]]:
+    """``(degree, fit_cost, cv_cost)`` of the least squares polynomial of each degree.
+
+    ``fit_cost`` is the halved mean squared error of the fit to all examples, ``cv_cost`` the
+    same where each example is predicted by the fit to the other folds; ``fold`` numbers them
+    from 0.  One aggregation gives the moments of each fold; leaving a fold out is a subtraction.
+    Fails if any fit is not unique.
+
+    Polynomials are written in Legendre polynomials of x moved and scaled to -1..1, whose
+    products keep their digits wherever x lies.
+    """
+    mo = line_moments(df, x, y)
+    if mo.sxx <= 0:
+        raise RankDeficientError("x is constant over the examples; the fit is not unique")
+    middle, half = (mo.x_min + mo.x_max) / 2, (mo.x_max - mo.x_min) / 2
+    u = (F.col(x) - middle) / half
+    terms = [F.lit(1.0), u]
+    for k in range(1, degrees[-1]):
+        terms.append(((2 * k + 1) * u * terms[k] - k * terms[k - 1]) / (k + 1))
+    size = len(terms) + 1
+    named = examples(df, x, y).select(fold.alias("fold"), *(t.alias(f"p{k}") for k, t in enumerate(terms)), (F.col(y) - mo.mean_y).alias(f"p{size - 1}"))
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    sums = np.zeros((folds, size, size))
+    for row in named.groupBy("fold").agg(*(F.sum(F.col(f"p{i}") * F.col(f"p{j}")) for i, j in pairs)).collect():
+        for (i, j), value in zip(pairs, row[1:]):
+            sums[row[0], i, j] = sums[row[0], j, i] = value
+    whole = sums.sum(axis=0)
+
+    def fit(products: np.ndarray, degree: int) -> np.ndarray:
+        """Coefficients of the fit, followed by -1 for the label."""
+        used = products[: degree + 1, : degree + 1]
+        scale = 1 / np.sqrt(np.maximum(np.diag(used), 1e-300))
+        even = used * np.outer(scale, scale)
+        if np.linalg.eigvalsh(even).min() < 1e-12:
+            raise RankDeficientError(f"too few distinct values of x for degree {degree}; the fit is not unique")
+        theta = np.zeros(size)
+        theta[: degree + 1] = np.linalg.solve(even, products[: degree + 1, -1] * scale) * scale
+        theta[-1] = -1
+        return theta
+
+    error = lambda theta, products: float(theta @ products @ theta)
+    return [
+        (degree, error(fit(whole, degree), whole) / (2 * mo.m), sum(error(fit(whole - part, degree), part) for part in sums) / (2 * mo.m))
+        for degree in degrees
+    ]
+
+
 # ---------------------------------------------------------------------------------------
 # Hand-written candidate models: (model_id, theta0, theta1, theta2)
 

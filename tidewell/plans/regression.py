@@ -150,6 +150,24 @@ def multifeature_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(history, f"{run_folder(spark, 'multifeature_descent')}/history")
 
 
+def multifeature_minibatch_descent(spark: SparkSession, data_dir: str, batch_size: int = 256) -> DataFrame:
+    """Mini-batch descent in several features: parameters and cost over all examples after each pass."""
+    table = read_table(spark, data_dir, "training_examples")
+    history = descent.multifeature_minibatch_descent(table, FEATURES, "y", DESCENT_ALPHA, batch_size, DESCENT_ITERATIONS, DESCENT_SEED)
+    return spark.createDataFrame(history, "pass_no int, updates bigint, theta array<double>, cost double")
+
+
+def polynomial_degree_selection(spark: SparkSession, data_dir: str, folds: int = 5, most: int = 5) -> DataFrame:
+    """Costs of polynomials of degree 1 to ``most``, and which one predicts left-out examples best.
+
+    Copies of a point share a fold, as folds go by ``point_id``.
+    """
+    fold = F.pmod("point_id", F.lit(folds)).cast("int")
+    costs = regression.polynomial_costs(_points(spark, data_dir), "x", "y", fold, folds, range(1, most + 1))
+    best = min(costs, key=lambda c: (c[2], c[0]))[0]
+    return spark.createDataFrame([(*c, c[0] == best) for c in costs], "degree int, fit_cost double, cv_cost double, best boolean")
+
+
 def fitted_line_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted line's predictions at the smallest and largest x."""
     mo = _moments(spark, data_dir)
@@ -163,18 +181,18 @@ def fitted_line_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def standardize_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Examples scaled to zero mean and unit population sd; the statistics are also kept.
+def standardize_points(spark: SparkSession, data_dir: str, statistics: str | None = None) -> DataFrame:
+    """Examples scaled to zero mean and unit population sd.
 
-    The statistics are written beside the result as a one-row table, since mapping back
-    to original units needs them.
+    ``statistics`` names the folder for a one-row table of the means and deviations, which
+    mapping back to original units needs; without it, they go to a new folder under the shared
+    checkpoint folder.  ``regression.standardize`` returns both at once.
     """
     scaled, scaling = regression.standardize(_points(spark, data_dir))
-    out = run_folder(spark, "standardize_points")
     spark.createDataFrame(
         [(scaling.mean_x, scaling.sd_x, scaling.mean_y, scaling.sd_y)],
         "mean_x double, sd_x double, mean_y double, sd_y double",
-    ).write.mode("overwrite").parquet(f"{out}/statistics")
+    ).write.parquet(statistics or f"{run_folder(spark, 'standardize_points')}/statistics")
     return scaled.select("point_id", "x_std", "y_std")
 
 
@@ -242,7 +260,7 @@ def stochastic_gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def minibatch_gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mini-batch updates from (0, 0), alpha 0.1, 1,000 iterations: one pass over the data."""
+    """Updates by batches of about 256 examples from (0, 0), alpha 0.1, 1,000 iterations."""
     scaled, sm = _scaled(spark, data_dir)
     rows = descent.minibatch_descent(
         scaled, sm, DESCENT_START, DESCENT_ALPHA, DESCENT_ITERATIONS, seed=DESCENT_SEED
