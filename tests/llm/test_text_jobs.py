@@ -83,6 +83,19 @@ def test_sparse_suffixes_remove_long_repeats_only(docs, corpus, empty):
     assert sparse_suffixes.drop_repeated_passages(empty).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_repeated_rows_and_text_ids_change_no_passage(spark, kind):
+    rng = random.Random(11)
+    shared = prose(rng, 80)
+    rows = [(i, f"{prose(rng, 30)} {shared if i % 2 else ''} {prose(rng, 30)}") for i in range(12)]
+    single = spark.createDataFrame(rows, "doc_id long, text string").selectExpr(f"cast(doc_id as {kind}) doc_id", "text")
+    double = single.union(single).union(single.limit(3)).repartition(5)
+    for job in (sparse_suffixes.drop_repeated_passages, lambda docs: phrase_automata.cut_words(docs, phrase_automata.repeated_spans(docs), "n_words long, n_removed long, kept_sha256 string", phrase_automata._digest)):
+        once = {tuple(r) for r in job(single).collect()}
+        assert {tuple(r) for r in job(double).collect()} == once and len(once) == 12
+        assert sorted(r[2] for r in once) == [0] * 7 + [80] * 5
+
+
 def test_sketch_join_equals_all_pairs(docs, corpus, empty):
     sets = {}
     for i, text in corpus:

@@ -12,8 +12,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tidewell.llm.words import Words, chunks, distinct, range_hashes, split_words
 
@@ -64,12 +65,33 @@ def in_table(table: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     return (table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def first_of_equal(keys: np.ndarray, order: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Whether each row is the first, by order and place, of those with its key."""
-    rows = np.lexsort((place, order, keys))
-    first = np.zeros(len(keys), dtype=bool)
-    first[rows] = np.append(True, keys[rows][1:] != keys[rows][:-1])[: len(rows)]
-    return first
+def document_order(docs: DataFrame) -> Column:
+    """A whole number for each ``doc_id``: itself if it is one, else its hash."""
+    whole = isinstance(docs.schema["doc_id"].dataType, IntegralType)
+    return F.col("doc_id").cast("long") if whole else F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id"))
+
+
+class Firsts:
+    """The first of all equal passages that a task has seen, by document and place."""
+
+    def __init__(self) -> None:
+        self._seen = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def mark(self, content: np.ndarray, document: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each passage is the first of its content so far, and whether it comes later than that.
+
+        A passage at the same place of the same document, as in repeated rows, is neither.
+        """
+        old = len(self._seen[0])
+        content, document, place = (np.concatenate(x) for x in zip(self._seen, (content, document, place)))
+        rows = np.lexsort((place, document, content))
+        begins = np.append(True, content[rows][1:] != content[rows][:-1])[: len(rows)]
+        lead = rows[np.flatnonzero(begins)][np.cumsum(begins) - 1]
+        first, later = np.zeros(len(rows), dtype=bool), np.zeros(len(rows), dtype=bool)
+        first[rows] = begins
+        later[rows] = (document[rows] != document[lead]) | (place[rows] != place[lead])
+        self._seen = content[first], document[first], place[first]
+        return first[old:], later[old:]
 
 
 def joined_words(words: Words, start: np.ndarray, end: np.ndarray) -> list[bytes]:
@@ -81,9 +103,9 @@ def joined_words(words: Words, start: np.ndarray, end: np.ndarray) -> list[bytes
 def cut_words(docs: DataFrame, spans: DataFrame, schema: str, report) -> DataFrame:
     """Apply ``report(words, removed)`` to whole texts, ``removed`` marking the words that ``spans`` cover.
 
-    ``spans`` has ``doc_id``, ``begin`` and ``end`` in words.
+    ``spans`` has ``document``, a number as of ``document_order``, and ``begin`` and ``end`` in words.
     """
-    merged = spans.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    merged = spans.groupBy("document").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
@@ -97,4 +119,4 @@ def cut_words(docs: DataFrame, spans: DataFrame, schema: str, report) -> DataFra
             yield pa.record_batch([batch.column("doc_id"), *columns.values()], ["doc_id", *columns])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").join(merged, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(cut, f"doc_id {kind}, {schema}")
+    return docs.select("doc_id", "text", document_order(docs).alias("document")).join(merged, "document", "left").select("doc_id", "text", "spans").mapInArrow(cut, f"doc_id {kind}, {schema}")

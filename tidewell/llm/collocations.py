@@ -35,6 +35,7 @@ RANKED = 8192
 TILE = 1024
 SCALE = 1_000_000
 SALTS = 64
+PIECE_BYTES = 1 << 20
 
 _BREAKS = byte_set(*b".,;:!?", range(0x0A, 0x0E))
 _SEPARATORS = _BREAKS | byte_set(0x20, 0x09)
@@ -99,7 +100,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     """``lang``, ``symbol`` and ``n`` of every word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", PIECE_BYTES):
             phrases = _Phrases(batch)
             symbols, first, counts = np.unique(phrases.of(1), return_index=True, return_counts=True)
             langs = batch.column("lang").take(pa.array(phrases.language[first]))
@@ -124,7 +125,7 @@ def _phrase_counts(docs: DataFrame, size: int, words: DataFrame, shorter: DataFr
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         firsts, lasts, frequent = tables.value
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", PIECE_BYTES):
             phrases = _Phrases(batch)
             inside = phrases.of(size - 1)
             known = in_table(frequent, inside)
@@ -144,7 +145,7 @@ def _cuts(docs: DataFrame, most: int, found: DataFrame) -> DataFrame:
     table = docs.sparkSession.sparkContext.broadcast(_bits(found))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", PIECE_BYTES):
             phrases = _Phrases(batch)
             for size in range(2, most + 1):
                 at = np.flatnonzero(phrases.starts(size))
@@ -164,7 +165,7 @@ def _spelled(docs: DataFrame, most: int, chosen: DataFrame) -> DataFrame:
     table = docs.sparkSession.sparkContext.broadcast(_bits(chosen))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", PIECE_BYTES):
             phrases = _Phrases(batch)
             data = phrases.words.data.tobytes()
             for size in range(2, most + 1):

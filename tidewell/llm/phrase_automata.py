@@ -6,7 +6,7 @@ A phrase is a fixed number of words.  Every word covered by a phrase that also b
 Stretches of text around anchors seen more than once are sent to the shard of their anchor, so
 all places of a phrase meet in one shard.  A shard confirms which phrases recur, compiles them
 into Aho-Corasick automata of bounded size, and streams its stretches through them to locate
-every occurrence.  Equal stretches of one batch send only their first one.  An anchor in very
+every occurrence.  Of equal stretches in one task only the first is sent.  An anchor in very
 many places is split up by phrase.
 """
 
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm.anchors import anchor_counts, bit_table, cut_words, first_of_equal, in_table, joined_words, stretch_anchors
+from tidewell.llm.anchors import Firsts, anchor_counts, bit_table, cut_words, document_order, in_table, joined_words, stretch_anchors
 from tidewell.llm.words import Words, chunks, mix, range_hashes, split_words
 from tidewell.session import materialize, run_folder
 from tidewell.sources.tables import read_table
@@ -40,8 +40,8 @@ def _stretches(docs: DataFrame, size: int, repeated: np.ndarray, hot: np.ndarray
     tables = docs.sparkSession.sparkContext.broadcast((repeated, hot))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated, hot = tables.value
-        for batch in chunks(batches, "text", 1 << 23):
+        (repeated, hot), firsts = tables.value, Firsts()
+        for batch in chunks(batches, "text"):
             words = split_words(batch.column("text"))
             hashes = words.hashes()
             phrase, place, anchor = stretch_anchors(words, hashes, size)
@@ -54,8 +54,10 @@ def _stretches(docs: DataFrame, size: int, repeated: np.ndarray, hot: np.ndarray
             start, anchor, alone = phrase[first], anchor[first], alone[first]
             content = range_hashes(hashes, start, start + many + size - 1)
             owner = np.searchsorted(words.first, start, side="right") - 1
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[owner]
-            leads = first_of_equal(content, ids, start - words.first[owner])
+            ids = batch.column("document").to_numpy(zero_copy_only=False)[owner]
+            leads, later = firsts.mark(content, ids, start - words.first[owner])
+            sent = leads | later
+            start, many, anchor, alone, content, owner, ids, leads = (x[sent] for x in (start, many, anchor, alone, content, owner, ids, leads))
             texts = np.full(len(start), None, dtype=object)
             texts[leads] = joined_words(words, start[leads], (start + many + size - 1)[leads])
             shard = np.where(leads, np.where(alone, content, anchor), mix(content + start.astype(np.uint64)))
@@ -66,10 +68,10 @@ def _stretches(docs: DataFrame, size: int, repeated: np.ndarray, hot: np.ndarray
             shard, ids, start, owner, texts = shard[kept], ids[kept], start[kept], owner[kept], texts[kept]
             yield pa.record_batch(
                 [pa.array(shard.view(np.int64)), pa.array(ids, pa.int64()), pa.array(start - words.first[owner], pa.int64()), pa.array(many, pa.int64()), pa.array(texts, pa.binary())],
-                ["shard", "doc_id", "begin", "phrases", "words"],
+                ["shard", "document", "begin", "phrases", "words"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null").mapInArrow(cut, "shard long, doc_id long, begin long, phrases long, words binary")
+    return docs.select(document_order(docs).alias("document"), "text").filter("document is not null").mapInArrow(cut, "shard long, document long, begin long, phrases long, words binary")
 
 
 def _locate(rows: list[tuple[int, int, bytes]], size: int) -> Iterator[tuple[int, int, int]]:
@@ -111,7 +113,7 @@ def _locate(rows: list[tuple[int, int, bytes]], size: int) -> Iterator[tuple[int
 
 
 def repeated_spans(docs: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
-    """``doc_id``, ``begin`` and ``end``, in words, of phrases that also begin earlier."""
+    """``document``, ``begin`` and ``end``, in words, of phrases that also begin earlier."""
     folder = run_folder(docs.sparkSession, "phrase-automata")
     counts = materialize(anchor_counts(docs, size).filter("places > 1"), f"{folder}/anchors")
     stretches = _stretches(docs, size, bit_table(counts), bit_table(counts.filter(F.col("places") > HOT_PLACES)))
@@ -119,16 +121,16 @@ def repeated_spans(docs: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(rows: list) -> pa.RecordBatch:
             spans = list(_locate(rows, size))
-            return pa.record_batch([pa.array([s[i] for s in spans], pa.int64()) for i in range(3)], ["doc_id", "begin", "end"])
+            return pa.record_batch([pa.array([s[i] for s in spans], pa.int64()) for i in range(3)], ["document", "begin", "end"])
 
         rows, held, last = [], 0, None
         for batch in batches:
             begin, phrases = batch.column("begin").to_numpy(), batch.column("phrases").to_numpy()
             known = batch.column("words").is_null()
             ends = pa.array(begin + phrases + size - 1)
-            yield pa.record_batch([batch.column("doc_id"), batch.column("begin"), ends], ["doc_id", "begin", "end"]).filter(known)
+            yield pa.record_batch([batch.column("document"), batch.column("begin"), ends], ["document", "begin", "end"]).filter(known)
             sent = batch.filter(pc.invert(known))
-            for shard, doc, at, text in zip(*(sent.column(c).to_pylist() for c in ("shard", "doc_id", "begin", "words"))):
+            for shard, doc, at, text in zip(*(sent.column(c).to_pylist() for c in ("shard", "document", "begin", "words"))):
                 if shard != last and held > AUTOMATON_BYTES:  # all places of a phrase lie in one shard
                     yield found(rows)
                     rows, held = [], 0
@@ -136,7 +138,7 @@ def repeated_spans(docs: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
                 held, last = held + len(text), shard
         yield found(rows)
 
-    return stretches.repartition("shard").sortWithinPartitions("shard").mapInArrow(search, "doc_id long, begin long, end long")
+    return stretches.repartition("shard").sortWithinPartitions("shard").mapInArrow(search, "document long, begin long, end long")
 
 
 def _digest(words: Words, removed: np.ndarray) -> dict[str, pa.Array]:
@@ -151,8 +153,8 @@ def _digest(words: Words, removed: np.ndarray) -> dict[str, pa.Array]:
 def deduplicated_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words, removed words and a digest of the kept words of every document.
 
-    Null and empty texts have no words.  ``doc_id`` must be unique; a document without one
-    keeps all its words.
+    Null and empty texts have no words.  Rows with the same ``doc_id`` are copies of one
+    document and get the same result; a document without one keeps all its words.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return cut_words(docs, repeated_spans(docs), "n_words long, n_removed long, kept_sha256 string", _digest)

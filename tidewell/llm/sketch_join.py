@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewell.llm.anchors import bit_table, in_table
 from tidewell.llm.components import connected_components
 from tidewell.llm.words import chunks, distinct, mix, range_hashes, split_words
 from tidewell.session import materialize, run_folder
@@ -178,7 +179,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
             sketches = map(pa.array, _sketches(*sets, batch.num_rows))
             yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes), *sketches], ["doc_id", "n_shingles", "node", *SKETCH])
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch], table: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             owner, shingles = shingle_sets(batch.column("text"), size)
             sizes, nodes = _nodes(owner, shingles, batch.num_rows)
@@ -186,13 +187,20 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
             copy[np.unique(nodes, return_index=True)[1]] = False  # one of several equal sets speaks for all
             new = ~copy[owner]
             text, keys = _part_keys(owner[new], shingles[new], np.where(copy, 0, sizes), percent)
+            if table is not None:
+                known = in_table(table, keys)
+                text, keys = text[known], keys[known]
             yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(nodes[text])], ["key", "node"])
 
     texts = docs.select("doc_id", "text")
     described = materialize(texts.mapInArrow(describe, f"doc_id {kind}, n_shingles long, node long, " + ", ".join(f"{x} long" for x in SKETCH)), f"{folder}/sets")
     signed = texts.select("text").mapInArrow(sign, "key long, node long")
     shared = signed.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most").select("key")
-    parts = materialize(signed.join(shared, "key").distinct(), f"{folder}/parts")
+    # Keys of one document alone are most of all; a bit table holds them back where they are made.
+    shared = materialize(shared, f"{folder}/shared")
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(shared.select(F.col("key").alias("anchor"))))
+    again = texts.select("text").mapInArrow(lambda batches: sign(batches, table.value), "key long, node long")
+    parts = materialize(again.distinct().join(shared, "key"), f"{folder}/parts")
     nodes = described.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), *(F.first(x).alias(x) for x in SKETCH))
     carried = parts.groupBy("node").agg(F.slice(F.array_sort(F.collect_list("key")), 1, CARRIED_KEYS).alias("keys"))
     wanted = materialize(nodes.join(carried, "node"), f"{folder}/nodes")
