@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tidewell.llm import decontamination, line_templates, phrase_automata, quality_classifier, quality_rules, revisits, sketch_join, source_mix, sparse_suffixes, toxicity
+from tidewell.llm.words import split_words
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -204,6 +205,22 @@ def test_leaks_are_found_exact_and_edited(spark):
     assert all(r.distance == 0 for r in found if r.doc_id % 2)
 
 
+@pytest.mark.parametrize("size", [3, 8, 16, 40, 70, 99, 130, 200])
+def test_edited_items_of_every_length_are_found(size):
+    rng = random.Random(size)
+    letters = lambda n: " ".join("".join(rng.choice("etaoinshrdlu") for _ in range(rng.randrange(2, 9))) for _ in range(n))
+    items = [letters(60)[:size].strip().ljust(size, "x") for _ in range(60)]
+    index = decontamination._Index([(i, t.encode()) for i, t in enumerate(items)])
+    docs = []
+    for item in items:
+        copy = list(item)
+        for _ in range(size // 10):
+            copy[rng.randrange(len(copy))] = rng.choice("etaoinshrdlu")
+        docs.append(f"{letters(20)} {''.join(copy)} {letters(20)}")
+    found = {(text, item) for text, item, _, _ in index.leaks(split_words(pa.array(docs)))}
+    assert sum((i, i) in found for i in range(60)) >= (60 if size < decontamination.SHORT_BYTES else 54)
+
+
 def test_classifiers_separate_classes_and_score_odd_texts():
     rng = random.Random(2)
     insults = ["dolt", "numbskull", "blockhead", "nitwit"]  # made up for the test

@@ -8,6 +8,10 @@ agrees with an item's walk in one table marks an item-sized window, whose edit d
 the item is then computed exactly.  An edited passage is found from any stretch that its edits
 leave alone, since each word of an item starts a walk.
 
+Items too short for several walks are found without chance: cut into one piece more than the
+edits allowed, one piece at least stands unchanged in every copy, and an automaton locates all
+pieces.
+
 Items are matched in blocks of bounded size against all documents, in one pass for each block.
 """
 
@@ -16,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +31,7 @@ from tidewell.sources.tables import read_table
 STEPS = 48
 SAMPLES = 16
 TABLES = 4
+SHORT_BYTES = 100
 MAX_EDIT_SHARE = 0.1
 BLOCK_ITEMS = 20_000
 FILTER_BITS = 22
@@ -84,21 +90,41 @@ class _Index:
         self.items = [(key, _FOLD[np.frombuffer(text, np.uint8)].tobytes()) for key, text in items]
         words: Words = split_words(pa.array([text.decode("utf-8", "replace") for _, text in items], pa.string()))
         owner = words.text_of_word()
-        long = np.minimum(STEPS, np.diff(words.text_bounds)[owner])  # a walk must not leave its item
-        whole = words.start + long <= words.text_bounds[1:][owner]
+        long = np.diff(words.text_bounds)[owner] >= SHORT_BYTES
+        whole = long & (words.start + STEPS <= words.text_bounds[1:][owner])  # a walk must not leave its item
         self.owner, self.place = owner[whole], (words.start - words.text_bounds[:-1][owner])[whole]
         keys = _walk(words.data, words.start[whole]).ravel()
         self.order = np.argsort(keys, kind="stable")
         self.keys = keys[self.order]
         self.seen = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.seen[keys >> np.uint64(64 - FILTER_BITS)] = True
+        pieces: dict[str, list[tuple[int, int]]] = {}
+        for item, (_, text) in enumerate(self.items):
+            if len(text) < SHORT_BYTES:
+                edges = np.linspace(0, len(text), int(MAX_EDIT_SHARE * len(text)) + 2).astype(int).tolist()
+                for a, b in zip(edges, edges[1:]):
+                    pieces.setdefault(text[a:b].decode("latin-1"), []).append((item, b))
+        self.pieces = ahocorasick.Automaton()
+        for piece, places in pieces.items():
+            self.pieces.add_word(piece, places)
+        if pieces:
+            self.pieces.make_automaton()
+
+    def _short(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """(text, item, place) wherever a piece of a short item stands; one of under ten bytes must be whole words."""
+        for text, (low, high) in enumerate(zip(words.text_bounds.tolist(), words.text_bounds[1:].tolist())):
+            letters = _FOLD[words.data[low:high]].tobytes().decode("latin-1")
+            for end, places in self.pieces.iter(letters):
+                for item, offset in places:
+                    begin, size = end + 1 - offset, len(self.items[item][1])
+                    around = letters[max(0, begin - 1) : max(0, begin)] + letters[begin + size : begin + size + 1]
+                    if MAX_EDIT_SHARE * size >= 1 or not any(c.isalnum() or c > "\x7f" for c in around):
+                        yield text, item, low + begin
 
     def leaks(self, words: Words) -> list[tuple[int, int, int, int]]:
         """(text, item, byte offset, edit distance) of the nearest window for each text and item."""
-        if not len(words.start) or not len(self.keys):
-            return []
-        spots = set()
-        for hashes in _walk(words.data, words.start):
+        spots = set(self._short(words)) if len(self.pieces) else set()
+        for hashes in _walk(words.data, words.start) if len(self.keys) and len(words.start) else ():
             for word in np.flatnonzero(self.seen[hashes >> np.uint64(64 - FILTER_BITS)]):
                 low, high = np.searchsorted(self.keys, hashes[word], "left"), np.searchsorted(self.keys, hashes[word], "right")
                 for hit in self.order[low:high] % len(self.owner):
