@@ -7,7 +7,7 @@ of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewell.llm.decontamination import find_leaks
@@ -31,8 +31,14 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document, by id, of each group of near copies."""
-    return docs.join(near_duplicates(docs).filter("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document, by id, of each group of near copies, and one row of each id.
+
+    Rows without an id can't be told apart from each other by one; they stay as they are.
+    """
+    groups = near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("_first"))
+    firsts = docs.filter("doc_id is not null").join(groups, "doc_id").filter("doc_id = _first")
+    numbered = firsts.withColumn("_row", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")))
+    return numbered.filter("_row = 1").select(*docs.columns).union(docs.filter("doc_id is null"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
