@@ -204,7 +204,15 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     nodes = described.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), *(F.first(x).alias(x) for x in SKETCH))
     carried = parts.groupBy("node").agg(F.slice(F.array_sort(F.collect_list("key")), 1, CARRIED_KEYS).alias("keys"))
     wanted = materialize(nodes.join(carried, "node"), f"{folder}/nodes")
-    spoken = materialize(texts.join(wanted.select("doc_id", "node"), "doc_id").select("node", "text"), f"{folder}/texts")
+    # Texts that no pair needs are held back in the same way, before the join moves them.
+    asked = docs.sparkSession.sparkContext.broadcast(bit_table(wanted.select(F.xxhash64("doc_id").alias("anchor"))))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_table(asked.value, batch.column("mark").to_numpy().view(np.uint64))))
+
+    needed = texts.withColumn("mark", F.xxhash64("doc_id")).mapInArrow(ask, f"doc_id {kind}, text string, mark long")
+    spoken = materialize(needed.join(wanted.select("doc_id", "node"), "doc_id").select("node", "text"), f"{folder}/texts")
     about = ["n", *SKETCH, "keys"]
     known = wanted.select("node", *about)
     parts = parts.join(known, "node")
