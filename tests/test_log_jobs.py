@@ -20,6 +20,7 @@ CASES = [
     (plans.grep_match_counts, plans.GREP_MATCH_COUNTS_SQL, ["match"]),
     (plans.merge_partial_counts, plans.MERGE_PARTIAL_COUNTS_SQL, ["key"]),
     (plans.client_visits, plans.CLIENT_VISITS_SQL, ["client", "visit_start"]),
+    (plans.path_transitions, plans.PATH_TRANSITIONS_SQL, ["from_path", "to_path"]),
     (plans.hourly_traffic_report, plans.HOURLY_TRAFFIC_REPORT_SQL, ["hour"]),
 ]
 

@@ -210,6 +210,31 @@ def test_multifeature_jobs_match_numpy(spark, data_root, folder):
         theta = theta - 0.1 * design.T @ error / len(y)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_holdout_costs_match_numpy(spark, data_root, scratch, folder):
+    data_dir = os.path.join(data_root, folder)
+    table = spark.read.parquet(f"{data_dir}/training_examples.parquet").dropna(subset=[*plans.FEATURES, "y"])
+    rows = table.select("example_id", *plans.FEATURES, "y").toPandas().to_numpy(dtype=float)
+    held_out = rows[:, 0] % 5 == 0
+    mean, sd = rows[~held_out, 1:].mean(axis=0), rows[~held_out, 1:].std(axis=0)
+    z = np.column_stack([np.ones(len(rows)), (rows[:, 1:] - mean) / sd])
+    got = plans.multifeature_holdout_costs(spark, data_dir, f"{scratch}/tables").orderBy("iteration").collect()
+    theta = np.zeros(6)
+    for r in got:
+        error = z[:, :6] @ theta - z[:, 6]
+        assert (r.train_cost, r.test_cost) == pytest.approx(((error[~held_out] ** 2).mean() / 2, (error[held_out] ** 2).mean() / 2), abs=1e-8)
+        last, theta = theta, theta - 0.1 * z[~held_out, :6].T @ error[~held_out] / (~held_out).sum()
+    assert len(got) == 1001
+    assert np.allclose(spark.read.parquet(f"{scratch}/tables/parameters").first().theta, last, atol=1e-8)
+    assert {r.name: r.mean for r in spark.read.parquet(f"{scratch}/tables/scaling").collect()} == pytest.approx(dict(zip([*plans.FEATURES, "y"], mean)))
+
+
+def test_holdout_costs_without_held_out_examples(spark, sf_small, scratch):
+    table = spark.read.parquet(f"{sf_small}/training_examples.parquet")
+    table.where("example_id % 5 <> 0").write.parquet(f"{scratch}/training_examples.parquet")
+    assert plans.multifeature_holdout_costs(spark, scratch).where("test_cost is null and train_cost is not null").count() == 1001
+
+
 def test_shards_walk_like_single_updates():
     rng = np.random.default_rng(2)
     sizes, start = np.array([5, 1, 9]), np.array([0.5, -1.0, 2.0])

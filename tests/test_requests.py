@@ -110,3 +110,15 @@ def test_rejected_lines_are_written_where_asked(spark, data_root, scratch):
     rejected = spark.read.parquet(f"{scratch}/rejected")
     assert rejected.columns == ["value"]
     assert report.groupBy().sum("requests").first()[0] + rejected.count() == spark.read.parquet(f"{folder}/access_lines.parquet").count()
+
+
+def test_moves_between_pages(spark):
+    start = datetime(2024, 4, 22, 23, 59, 30)
+    at = lambda seconds: start + timedelta(seconds=seconds)
+    rows = [
+        ("x", at(0), "/b"), ("x", at(0), "/a"), ("x", at(0), "/a"),  # one second: by path, repeats once
+        ("x", at(1800), "/c"), ("x", at(3601), "/a"),  # the first just near enough, the second too late
+        ("y", at(40), "/a"), ("y", at(50), "/a"), ("y", at(60), "/b"), ("y", at(9000), "/c"),
+    ]
+    found = requests.path_transitions(spark.createDataFrame(rows, "client string, time timestamp, path string")).collect()
+    assert sorted(map(tuple, found)) == [("/a", "/b", 2, 1.0), ("/b", "/c", 1, 1.0)]

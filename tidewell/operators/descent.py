@@ -114,6 +114,23 @@ def standard_cost(mo: FeatureMoments) -> Callable[[np.ndarray], float]:
     return lambda theta: float(theta @ products @ theta - 2 * theta @ with_label + square) / 2
 
 
+def transferred_cost(scaling: FeatureMoments, mo: FeatureMoments) -> Callable[[np.ndarray], float]:
+    """The cost of parameters over the examples of ``mo``, scaled as those of ``scaling`` are.
+
+    This is how parameters found on training examples are judged on others.
+    """
+    sd = np.sqrt(np.diag(scaling.cov))
+    scale = np.divide(1.0, sd, out=np.zeros_like(sd), where=sd > 0)
+    means, cov = (mo.means - scaling.means) * scale, mo.cov * np.outer(scale, scale)
+
+    def cost(theta: np.ndarray) -> float:
+        # The error of an example is theta0 plus its scaled values times these weights.
+        weights = np.append(theta[1:], -1.0)
+        return float((theta[0] + weights @ means) ** 2 + weights @ cov @ weights) / 2
+
+    return cost
+
+
 def learning_rate_sweep(
     sm: StandardMoments,
     alphas: list[float],

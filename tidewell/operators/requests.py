@@ -1,4 +1,4 @@
-"""Requests of a web server log: times, visits and traffic.
+"""Requests of a web server log: times, visits, moves between pages and traffic.
 
 A log line reads ``client - - [22/Apr/2024:13:05:09 +0000] "GET / HTTP/1.1" 200 1234``, with any
 text behind.  Lines are stripped of surrounding white space before they are read.
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewell.functions.text import WHITE_SPACE, strip_white_space
+from tidewell.operators.logs import STRICT_REQUEST, strip_origin
 
 VISIT_GAP = 1800
 SLICE = 3600
@@ -26,13 +27,26 @@ def log_time(stamp: Column | str) -> Column:
     return F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
 
 
-def request_times(lines: DataFrame, line_col: str = "value") -> DataFrame:
-    """``client`` and ``time`` of every line that begins with a client, two words and a real time."""
+def _timed_lines(lines: DataFrame, line_col: str) -> DataFrame:
     line = lines.select(strip_white_space(line_col).alias("line"))
-    timed = line.select(F.substring_index("line", " ", 1).alias("client"), log_time(F.regexp_extract("line", _HEAD, 1)).alias("time"))
+    timed = line.select(F.substring_index("line", " ", 1).alias("client"), log_time(F.regexp_extract("line", _HEAD, 1)).alias("time"), "line")
     return timed.where(F.col("time").isNotNull())
 
 
+def request_times(lines: DataFrame, line_col: str = "value") -> DataFrame:
+    """``client`` and ``time`` of every line that begins with a client, two words and a real time."""
+    return _timed_lines(lines, line_col).select("client", "time")
+
+
+def page_views(lines: DataFrame, origin: str | None = None, line_col: str = "value") -> DataFrame:
+    """``client``, ``time`` and ``path`` of every line with a real time that requests a file with GET or POST.
+
+    A leading literal ``origin`` is taken off the path.
+    """
+    viewed = _timed_lines(lines, line_col).select("client", "time", F.regexp_extract("line", STRICT_REQUEST, 1).alias("path"))
+    return strip_origin(viewed, origin)
+
+
 def parse_requests(lines: DataFrame, line_col: str = "value") -> DataFrame:
     """``lines`` with ``client``, ``time``, ``status`` and ``size``; all are null where a line is unreadable.
 
@@ -87,3 +101,26 @@ def client_visits(requests: DataFrame, gap: int = VISIT_GAP, slice_seconds: int
     sliced = moments.withColumn("slice", F.floor(F.unix_seconds("start") / slice_seconds))
     visits = _joined_spans(_joined_spans(sliced, ["client", "slice"], gap), ["client"], gap)
     return visits.select("client", F.col("start").alias("visit_start"), F.col("end").alias("visit_end"), "requests")
+
+
+def path_transitions(views: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
+    """``from_path``, ``to_path``, ``moves`` and ``share``: how often one page is viewed right after another.
+
+    ``views`` has ``client``, ``time`` and ``path``; repeated rows count once, and views of the
+    same second are taken in the order of their paths.  Two successive views of a client are a
+    move if their paths differ and at most ``gap`` seconds lie between them.  ``share`` is the
+    part of all moves from ``from_path``.
+
+    Views are ordered within slices of time, so that one busy client is spread over many tasks.
+    The last view of a slice is copied to the next one, where a move across the edge can end.
+    """
+    width = max(gap, SLICE)
+    sliced = views.select("client", "time", "path").distinct().withColumn("slice", F.floor(F.unix_seconds("time") / width))
+    last = sliced.groupBy("client", "slice").agg(F.max(F.struct("time", "path")).alias("last"))
+    carried = last.select("client", "last.time", "last.path", (F.col("slice") + 1).alias("slice"))
+    before = F.lag(F.struct("time", "path")).over(Window.partitionBy("client", "slice").orderBy("time", "path"))
+    steps = sliced.union(carried).withColumn("before", before)
+    near = F.unix_seconds("time") - F.unix_seconds("before.time") <= gap
+    moves = steps.where(near & (F.col("path") != F.col("before.path"))).groupBy(F.col("before.path").alias("from_path"), F.col("path").alias("to_path")).agg(F.count("*").alias("moves"))
+    totals = moves.groupBy("from_path").agg(F.sum("moves").alias("all_moves"))
+    return moves.join(totals, "from_path").select("from_path", "to_path", "moves", (F.col("moves") / F.col("all_moves")).alias("share"))

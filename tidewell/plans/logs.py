@@ -121,6 +121,11 @@ def client_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.client_visits(requests.request_times(_lines(spark, data_dir)))
 
 
+def path_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each file is requested right after another by the same client, within thirty minutes."""
+    return requests.path_transitions(requests.page_views(_lines(spark, data_dir), SITE_ORIGIN))
+
+
 def hourly_traffic_report(spark: SparkSession, data_dir: str, rejected: str | None = None) -> DataFrame:
     """Requests, clients, errors and bytes per hour; unreadable lines are written unchanged to ``rejected``.
 
@@ -200,3 +205,14 @@ HOURLY_TRAFFIC_REPORT_SQL = f"""
     SELECT date_trunc('hour', time) AS hour, count(*)::BIGINT AS requests, count(DISTINCT client)::BIGINT AS clients,
            count(*) FILTER (status >= 400)::BIGINT AS errors, sum(size)::BIGINT AS bytes
     FROM t WHERE time IS NOT NULL GROUP BY 1"""
+PATH_TRANSITIONS_SQL = f"""
+    WITH s AS (SELECT regexp_extract({_STRIPPED}, '{_REQUEST_HEAD}', ['client', 'stamp']) AS p,
+                      regexp_extract({_STRIPPED}, '"(?:GET|POST) ([^ ]+) HTTP', 1) AS target FROM access_lines),
+    v AS (SELECT DISTINCT p.client AS client, {_LOG_TIME} AS time,
+                 CASE WHEN starts_with(target, '{SITE_ORIGIN}') THEN substr(target, {len(SITE_ORIGIN) + 1}) ELSE target END AS path
+          FROM s WHERE p.stamp <> ''),
+    o AS (SELECT lag(path) OVER w AS from_path, path AS to_path, time - lag(time) OVER w <= INTERVAL 1800 SECOND AS near
+          FROM v WHERE time IS NOT NULL AND regexp_replace(path, '^[{_WS}]+|[{_WS}]+$', '', 'g') <> ''
+          WINDOW w AS (PARTITION BY client ORDER BY time, path))
+    SELECT from_path, to_path, count(*)::BIGINT AS moves, count(*) / sum(count(*)) OVER (PARTITION BY from_path) AS share
+    FROM o WHERE near AND from_path <> to_path GROUP BY from_path, to_path"""

@@ -7,6 +7,7 @@ handful of numbers or a projection of the (small) model table.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,6 +158,30 @@ def multifeature_minibatch_descent(spark: SparkSession, data_dir: str, batch_siz
     return spark.createDataFrame(history, "pass_no int, updates bigint, theta array<double>, cost double")
 
 
+def multifeature_holdout_costs(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Cost of batch descent over its training examples and over the fifth held out from it, by iteration.
+
+    Copies of an example are on the same side, as every fifth ``example_id`` is held out.  The
+    means and deviations that scale new examples, and the final parameters, are written as
+    ``scaling`` and ``parameters`` in the folder ``tables``, by default a new one under the
+    shared checkpoint folder.
+    """
+    table = read_table(spark, data_dir, "training_examples")
+    training = regression.feature_moments(table.where("example_id % 5 <> 0"), FEATURES, "y")
+    history = descent.multifeature_descent(training, DESCENT_ALPHA, DESCENT_ITERATIONS)
+    held_out = table.where("example_id % 5 = 0").dropna(subset=[*FEATURES, "y"])
+    judge = lambda theta: None
+    if not held_out.isEmpty():
+        judge = descent.transferred_cost(training, regression.feature_moments(held_out, FEATURES, "y"))
+
+    tables = tables or run_folder(spark, "multifeature_holdout_costs")
+    scaling = zip([*FEATURES, "y"], training.means.tolist(), training.cov.diagonal() ** 0.5)
+    spark.createDataFrame([(c, mean, float(sd)) for c, mean, sd in scaling], "name string, mean double, deviation double").write.parquet(f"{tables}/scaling")
+    spark.createDataFrame([(history[-1][1],)], "theta array<double>").write.parquet(f"{tables}/parameters")
+    rows = [(it, cost, judge(np.array(theta))) for it, theta, cost in history]
+    return spark.createDataFrame(rows, "iteration int, train_cost double, test_cost double")
+
+
 def polynomial_degree_selection(spark: SparkSession, data_dir: str, folds: int = 5, most: int = 5) -> DataFrame:
     """Costs of polynomials of degree 1 to ``most``, and which one predicts left-out examples best.
 
