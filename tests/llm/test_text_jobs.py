@@ -148,6 +148,24 @@ def test_mix_meets_targets_and_reruns_agree(docs, corpus, empty):
     assert source_mix.mix_sources(empty).count() == 0
 
 
+def test_documents_are_taken_as_often_as_their_chance(spark):
+    # The same forty sizes in 600 sources; every other one is to give two thirds and four thirds of its words.
+    sizes = [0, 1, 2, 3, 4000] + [7 * k for k in range(1, 36)]
+    rows = [(s * 40 + i, f"{s:03}", "w " * n) for s in range(600) for i, n in enumerate(sizes)]
+    mixed = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"), weights=(1, 2)).collect()
+    for odd, share in ((0, 2 / 3), (1, 1 / 3)):
+        taken = np.zeros(40)
+        for r in mixed:
+            if int(r.source) % 2 == odd:
+                taken[r.doc_id % 40] += r.copies - odd
+        digits = np.array([len(f"{n:b}") for n in sizes])
+        low, high = 0.0, 1.0  # bisection for the scale that takes the wanted words on average
+        for _ in range(60):
+            middle = (low + high) / 2
+            low, high = (middle, high) if np.minimum(1, middle * digits) @ sizes < share * sum(sizes) else (low, middle)
+        assert np.abs(taken / 300 - np.minimum(1, low * digits))[1:].max() < 0.15
+
+
 def test_templates_drop_lines_of_many_documents_but_not_copies(spark, empty):
     rng = random.Random(9)
     prose = lambda rng, n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))

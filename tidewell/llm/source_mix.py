@@ -2,9 +2,11 @@
 
 Each source has a target number of words.  Where the target exceeds the source's own size,
 every document is taken whole as often as it fits (certain copies).  What is left is sampled:
-a document gets a random number u from its id and the rank ``odds(u) / odds(p)``, p being the
-share still to take, and the documents of least rank are taken until the target is met.  The
-sample's size is thus fixed, and every run takes the same documents.
+a document has a chance p of being taken, which grows with the number of binary digits of its
+size, so that substantial texts are preferred without long ones crowding out the others.  It
+gets a random number u from its id and the rank ``odds(u) / odds(p)``, and the documents of
+least rank are taken until the target is met.  The sample's size is thus fixed, and every run
+takes the same documents.
 
 The cut is found from word totals of rank intervals, so no task sorts a whole source; and it
 is one number per source, so texts are never shuffled.
@@ -49,24 +51,46 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     return levels.select("source", "source_size", F.least("cap", F.coalesce(common, F.lit(0.0)) * F.col("weight")).alias("target"))
 
 
-def _rank(share: Column, seed: int) -> Column:
+def _preference(size: Column) -> Column:
+    """How much more likely a document is taken than one without words, as a whole number."""
+    return F.length(F.bin(size))
+
+
+def _rank(scale: Column, size: Column, seed: int) -> Column:
     """Pareto rank of a document as a number from 0 to 1; the cut lies near one half."""
     u = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    drawn = u * (1 - share)
-    return drawn / (drawn + (1 - u) * share)
+    chance = F.least(F.lit(1.0), scale * _preference(size))
+    drawn = u * (1 - chance)
+    return drawn / (drawn + (1 - u) * chance)
+
+
+def _chance_scales(wanted: DataFrame) -> DataFrame:
+    """``of`` and ``scale``: chances ``least(1, scale * preference)`` take the ``wanted`` words on average.
+
+    ``wanted`` has a row per document with ``of``, ``size`` and ``wanted``.  The most preferred
+    documents are certain as long as their chance would exceed 1; the others share the rest.
+    """
+    groups = wanted.groupBy("of", _preference(F.col("size")).alias("preference")).agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"))
+    order = Window.partitionBy("of").orderBy(F.desc("preference"))
+    certain = F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    others = F.sum(F.col("preference") * F.col("words")).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    scaled = groups.withColumn("scale", F.try_divide(F.col("wanted") - certain, others.cast("double")))
+    return scaled.filter("scale * preference <= 1 + 1e-9").groupBy("of").agg(F.max_by("scale", "preference").alias("scale"))
 
 
 def sampling_plan(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
-    """Per source: ``whole`` copies of every document, the ``share`` to sample, and the ``cut`` rank.
+    """Per source: ``whole`` copies of every document, the ``share`` to sample, the ``scale`` of chances and the ``cut`` rank.
 
     ``docs`` has ``doc_id``, ``source`` and ``size`` in words.
     """
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = targets.withColumn("whole", F.floor(copies + 1e-9)).withColumn("share", F.greatest(copies - F.col("whole"), F.lit(0.0)))
-    wanted = plan.filter("share > 0").select(F.col("source").alias("of"), "share", (F.col("share") * F.col("source_size")).alias("wanted"))
+    wanted = plan.filter("share > 0").select(F.col("source").alias("of"), (F.col("share") * F.col("source_size")).alias("wanted"))
+    open_docs = docs.join(wanted, F.col("source").eqNullSafe(F.col("of"))).select("doc_id", "of", "size", "wanted")
+    scales = _chance_scales(open_docs).withColumnRenamed("of", "scale_of")
     ranked = (
-        docs.join(wanted, F.col("source").eqNullSafe(F.col("of")))
-        .select("doc_id", "of", "size", "wanted", _rank(F.col("share"), seed).alias("rank"))
+        open_docs.join(scales, F.col("of").eqNullSafe(F.col("scale_of")))
+        .select("doc_id", "of", "size", "wanted", "scale", _rank(F.col("scale"), F.col("size"), seed).alias("rank"))
         .withColumn("interval", F.floor(F.col("rank") * RANK_INTERVALS))
     )
     totals = ranked.groupBy("of", "interval").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"))
@@ -80,7 +104,7 @@ def sampling_plan(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFra
     running = F.sum("size").over(Window.partitionBy("of").orderBy("rank", "doc_id"))
     near = F.col("before") + running - F.col("size") / 2 <= F.col("wanted")  # the last document is taken if that comes nearer
     cuts = edge.withColumn("near", near).groupBy("of").agg(
-        F.coalesce(F.max(F.when(F.col("near"), F.col("rank"))), F.min("cut_interval") / RANK_INTERVALS).alias("cut")
+        F.coalesce(F.max(F.when(F.col("near"), F.col("rank"))), F.min("cut_interval") / RANK_INTERVALS).alias("cut"), F.first("scale").alias("scale")
     )
     return plan.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
 
@@ -98,7 +122,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     plan = materialize(sampling_plan(sized, materialize(targets, f"{folder}/targets"), seed), f"{folder}/plan")
     plan = plan.select(*(F.col(c).alias(f"_mix_{c}") for c in plan.columns))
-    copies = F.col("_mix_whole") + F.when(F.col("_mix_share") > 0, (_rank(F.col("_mix_share"), seed) <= F.col("_mix_cut")).cast("long")).otherwise(0)
+    copies = F.col("_mix_whole") + F.when(F.col("_mix_share") > 0, (_rank(F.col("_mix_scale"), word_count(), seed) <= F.col("_mix_cut")).cast("long")).otherwise(0)
     mixed = docs.join(plan, F.col("source").eqNullSafe(F.col("_mix_source")), "left").withColumns(
         {"size": word_count(), "source_size": F.col("_mix_source_size"), "target": F.col("_mix_target"), "copies": F.coalesce(copies, F.lit(0))}
     )
