@@ -122,9 +122,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     plan = materialize(sampling_plan(sized, materialize(targets, f"{folder}/targets"), seed), f"{folder}/plan")
     plan = plan.select(*(F.col(c).alias(f"_mix_{c}") for c in plan.columns))
-    copies = F.col("_mix_whole") + F.when(F.col("_mix_share") > 0, (_rank(F.col("_mix_scale"), word_count(), seed) <= F.col("_mix_cut")).cast("long")).otherwise(0)
-    mixed = docs.join(plan, F.col("source").eqNullSafe(F.col("_mix_source")), "left").withColumns(
-        {"size": word_count(), "source_size": F.col("_mix_source_size"), "target": F.col("_mix_target"), "copies": F.coalesce(copies, F.lit(0))}
+    copies = F.col("_mix_whole") + F.when(F.col("_mix_share") > 0, (_rank(F.col("_mix_scale"), F.col("size"), seed) <= F.col("_mix_cut")).cast("long")).otherwise(0)
+    # Words are counted below the join, so that Spark does it once and not in every expression above.
+    mixed = docs.withColumn("size", word_count()).join(plan, F.col("source").eqNullSafe(F.col("_mix_source")), "left").withColumns(
+        {"source_size": F.col("_mix_source_size"), "target": F.col("_mix_target"), "copies": F.coalesce(copies, F.lit(0))}
     )
     return mixed.withColumn("taken", F.col("size") * F.col("copies")).drop(*plan.columns)
 
