@@ -62,6 +62,13 @@ def test_equal_to_plain_counts(spark, rows, most, top):
     assert got == brute_force(rows, most, 10, 50, top)
 
 
+def test_words_that_name_languages(spark):
+    rows = [("en", "el valle de la luna")] * 12 + [("de", "wir sind en route nach hause")] * 15
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    got = {tuple(r) for r in collocations.collocations(docs).collect()}
+    assert got == brute_force(rows, 3, 10, 50, 2000)
+
+
 def test_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 

@@ -37,6 +37,7 @@ SCALE = 1_000_000
 SALTS = 64
 PIECE_BYTES = 1 << 20
 
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BREAKS = byte_set(*b".,;:!?", range(0x0A, 0x0E))
 _SEPARATORS = _BREAKS | byte_set(0x20, 0x09)
 
@@ -48,7 +49,9 @@ class _Phrases:
         self.words = split_words(batch.column("text"), _SEPARATORS)
         owner = self.words.text_of_word()
         self.language = owner
-        self.symbols = [mix(self.words.hashes(lower=True) + text_hashes(batch.column("lang"))[owner])]
+        # The factor keeps the word "de" in language "en" apart from the word "en" in language "de".
+        languages = text_hashes(batch.column("lang")) * _FACTOR
+        self.symbols = [mix(languages[owner] + self.words.hashes(lower=True))]
         section = np.cumsum(_BREAKS[self.words.data], dtype=np.int64)[self.words.start] if len(owner) else owner
         self.joined = [np.ones(len(owner), dtype=bool), (section[1:] == section[:-1]) & (owner[1:] == owner[:-1])]
 
@@ -56,7 +59,7 @@ class _Phrases:
         """Symbol of the phrase of ``size`` words that begins at each word, also where there is none."""
         while len(self.symbols) < size:
             k = len(self.symbols)
-            self.symbols.append(mix(self.symbols[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + self.symbols[0][k:]))
+            self.symbols.append(mix(self.symbols[-1][:-1] * _FACTOR + self.symbols[0][k:]))
         return self.symbols[size - 1]
 
     def starts(self, size: int) -> np.ndarray:
@@ -133,7 +136,7 @@ def _phrase_counts(docs: DataFrame, size: int, words: DataFrame, shorter: DataFr
             left, right = _ids(firsts, inside[at]), _ids(lasts, phrases.of(1)[at + size - 1])
             ranked = (left >= 0) & (right >= 0)
             left, right, counts = count_pairs(left[ranked], right[ranked])
-            symbols = mix(firsts[left] * np.uint64(0x9E3779B97F4A7C15) + lasts[right])
+            symbols = mix(firsts[left] * _FACTOR + lasts[right])
             others, more = distinct(phrases.of(size)[at[~ranked]])
             yield pa.record_batch([pa.array(np.concatenate([symbols, others]).view(np.int64)), pa.array(np.concatenate([counts, more]), pa.int64())], ["symbol", "n"])
 
