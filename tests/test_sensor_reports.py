@@ -62,3 +62,19 @@ def test_alert_over_several_days_is_one_episode(spark):
     changes = readings.alert_changes(spark.createDataFrame(reports, "timestamp timestamp, sensor_id int, status string"))
     found = readings.alert_episodes(spark.createDataFrame(taken, "timestamp timestamp, sensor_id string, temperature float"), changes)
     assert sorted(map(tuple, found.collect())) == [("7", at(60), at(3 * day), 3, 3.0, 4.0), ("7", at(4 * day), None, 0, None, None)]
+
+
+def test_many_sensors_share_a_call_and_cross_batches(spark):
+    rows = [(at(600 * k), f"s{n}", 35.0 if k == n else 20.0) for n in range(30) for k in range(n + 1)]
+    table = spark.createDataFrame(rows, "timestamp timestamp, sensor_id string, temperature float")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        marked = readings.mark_faulty(table)
+        found = sorted((r.timestamp, r.sensor_id, r.local_median, r.faulty) for r in marked.collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    # The last reading of each sensor is off, but the first two sensors have too few readings to tell.
+    median = {"s0": 35.0, "s1": 27.5}
+    want = [(t, s, median.get(s, 20.0), v == 35.0 and s not in median) for t, s, v in rows]
+    assert found == sorted(want)
+    assert "FlatMapGroupsInPandas" not in marked._jdf.queryExecution().toString()

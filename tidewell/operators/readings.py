@@ -6,6 +6,8 @@ spread over many tasks.  What a slice needs of its neighbours is copied to it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pandas.api.indexers import BaseIndexer
@@ -63,26 +65,44 @@ def mark_faulty(readings: DataFrame, reach_seconds: int = 3600, least: int = 3,
     these are at least ``least`` and it lies more than ``most_off`` from their median.  Rows
     with a null in any of the three columns are left out.
 
-    A task holds one sensor's readings of one slice and of ``reach_seconds`` around it.
+    A task goes through the readings of many sensors and slices, each with ``reach_seconds``
+    around it, in order, and holds little more than the longest of them.
     """
     columns = ["timestamp", "sensor_id", "temperature"]
     slice_of = lambda seconds: F.floor((F.unix_seconds("timestamp") + seconds) / slice_seconds)
     distinct = readings.select(*columns).dropna().distinct().withColumn("micros", F.unix_micros("timestamp"))
     # One second more on either side, as the slices go by whole seconds.
     near = distinct.withColumn("slice", F.explode(F.sequence(slice_of(-reach_seconds - 1), slice_of(reach_seconds + 1))))
+    length, reach = slice_seconds * 1_000_000, reach_seconds * 1_000_000
 
-    def medians(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("micros", kind="stable", ignore_index=True)
-        times = rows["micros"].to_numpy()
-        windows = _Neighbours(times=times, reach=reach_seconds * 1_000_000)
+    def medians(rows: pd.DataFrame, first: np.ndarray) -> pd.DataFrame:
+        # The slices are laid out one after another, too far apart to be neighbours.
+        times = rows["micros"].to_numpy() - rows["slice"].to_numpy() * length + np.cumsum(first) * (length + 4 * reach + 10_000_000)
+        windows = _Neighbours(times=times, reach=reach)
         start, end = windows.get_window_bounds()
-        rows["local_median"] = rows["temperature"].astype("float64").rolling(windows, min_periods=1).median()
+        rows = rows.assign(local_median=rows["temperature"].astype("float64").rolling(windows, min_periods=1).median())
         rows["faulty"] = (end - start >= least) & ((rows["temperature"] - rows["local_median"]).abs() > most_off)
-        return rows.loc[times // (slice_seconds * 1_000_000) == key[1], ["micros", "sensor_id", "temperature", "local_median", "faulty"]]
-
-    marked = near.select("micros", "sensor_id", "temperature", "slice").groupBy("sensor_id", "slice").applyInPandas(
-        medians, "micros long, sensor_id string, temperature float, local_median double, faulty boolean"
-    )
+        return rows.loc[rows["micros"] // length == rows["slice"], ["micros", "sensor_id", "temperature", "local_median", "faulty"]]
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, last = [], None  # pieces of the slice that may go on in the next batch
+        for rows in batches:
+            if not len(rows):
+                continue
+            sensor, part = rows["sensor_id"].to_numpy(), rows["slice"].to_numpy()
+            first = np.append((sensor[0], part[0]) != last, (sensor[1:] != sensor[:-1]) | (part[1:] != part[:-1]))
+            last = sensor[-1], part[-1]
+            if first.any():
+                cut = np.flatnonzero(first)[-1]
+                held.append((rows[:cut], first[:cut]))
+                yield medians(pd.concat([r for r, _ in held], ignore_index=True), np.concatenate([f for _, f in held]))
+                held, rows, first = [], rows[cut:], first[cut:]
+            held.append((rows, first))
+        if held:
+            yield medians(pd.concat([r for r, _ in held], ignore_index=True), np.concatenate([f for _, f in held]))
+
+    ordered = near.select("micros", "sensor_id", "temperature", "slice").repartition("sensor_id", "slice").sortWithinPartitions("sensor_id", "slice", "micros")
+    marked = ordered.mapInPandas(mark, "micros long, sensor_id string, temperature float, local_median double, faulty boolean")
     return marked.select(F.timestamp_micros("micros").alias("timestamp"), "sensor_id", "temperature", "local_median", "faulty")
 
 
