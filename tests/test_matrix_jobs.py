@@ -74,3 +74,13 @@ def test_row_dot(spark):
 def test_large_product_matches_duckdb(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     assert_same_rows(plans.large_matrix_product(spark, data_dir), data_dir, plans.LARGE_MATRIX_PRODUCT_SQL, ["i", "j"])
+
+
+def test_products_of_a_common_index_are_not_shuffled(spark):
+    p = spark.createDataFrame([(i, i % 2, 1.0 + i) for i in range(300)], "i long, j long, v double")
+    q = spark.createDataFrame([(k, j, 2.0 - k) for k in (0, 1, 5) for j in range(0, 300, k + 1)], "i long, j long, v double")
+    product = matrix.matmul_large(p, q)
+    assert {(r.i, r.j): r.v for r in product.collect()} == {
+        (i, j): (1.0 + i) * (2.0 - i % 2) for i in range(300) for j in range(0, 300, i % 2 + 1)
+    }
+    assert "Join" not in product._jdf.queryExecution().executedPlan().toString()

@@ -8,8 +8,11 @@ declared shape bounds its size, so B is broadcast and A streams through once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,16 +87,62 @@ def matmul_cells(
     )
 
 
-def matmul_large(p_cells: DataFrame, q_cells: DataFrame) -> DataFrame:
+def _multiply_block(batches: Iterator[pa.RecordBatch], most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cells of the product of some rows of P and some columns of Q, about ``most`` products at a time.
+
+    A cell has the ``line`` of the product that it adds to (P's row or Q's column), the inner
+    index ``k`` and ``v``; ``left`` marks the cells of P.
+    """
+    cells = pa.Table.from_batches(batches)
+    sides = []
+    for side in (cells.filter(cells["left"]), cells.filter(pc.invert(cells["left"]))):
+        lines = pc.dictionary_encode(side["line"].combine_chunks(), null_encoding="encode")
+        sides.append((lines.dictionary, lines.indices.to_numpy().astype(np.int64), side["k"].to_numpy(), side["v"].to_numpy()))
+    (rows, i, p_k, p), (columns, j, q_k, q) = sides
+    order = np.argsort(q_k, kind="stable")
+    j, q_k, q = j[order], q_k[order], q[order]
+    order = np.argsort(i, kind="stable")
+    i, p_k, p = i[order], p_k[order], p[order]
+    first = np.searchsorted(q_k, p_k, "left")
+    times = np.searchsorted(q_k, p_k, "right") - first
+    done = np.append(0, np.cumsum(times))
+    ends = np.flatnonzero(np.append(i[1:] != i[:-1], True)[: len(i)]) + 1  # a row of the product is summed at once
+    at = 0
+    while at < len(i):
+        stop = ends[max(np.searchsorted(done[ends], done[at] + most, "right") - 1, np.searchsorted(ends, at, "right"))]
+        left = np.repeat(np.arange(at, stop), times[at:stop])
+        right = first[left] + np.arange(done[at], done[stop]) - done[left]
+        cell, value = i[left] * len(columns) + j[right], p[left] * q[right]
+        at = stop
+        if len(cell):
+            order = np.argsort(cell, kind="stable")
+            cell = cell[order]
+            begins = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+            cell = cell[begins]
+            yield pa.record_batch(
+                [rows.take(pa.array(cell // len(columns))), columns.take(pa.array(cell % len(columns))), pa.array(np.add.reduceat(value[order], begins))],
+                ["i", "j", "v"],
+            )
+
+
+def matmul_large(p_cells: DataFrame, q_cells: DataFrame, blocks: int = 16) -> DataFrame:
     """C = P x Q as cells ``(i, j, v)`` where both sides may be of any size.
 
-    Only cells to which a stored product adds are returned.  The join on the inner index is
-    a shuffle join whose skewed indices Spark splits at run time.
+    Only cells to which a stored product adds are returned.  C is cut into ``blocks`` times
+    ``blocks`` parts by the hashes of i and j.  Each part gets its rows of P and columns of Q, so
+    that cells are copied ``blocks`` times but products, which are far more, are never shuffled,
+    and an inner index with very many cells is spread over all parts.
     """
     p, q = (cells.where("v is not null").dropDuplicates(["i", "j"]) for cells in (p_cells, q_cells))
-    p = p.select("i", F.col("j").alias("k"), F.col("v").alias("p"))
-    q = q.select(F.col("i").alias("k"), "j", F.col("v").alias("q"))
-    return p.join(q, "k").groupBy("i", "j").agg(F.sum(F.col("p") * F.col("q")).alias("v"))
+    part = lambda line: F.pmod(F.hash(line), F.lit(blocks))
+    each = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    p = p.where("j is not null").select(part("i").alias("down"), each.alias("across"), F.lit(True).alias("left"), F.col("i").alias("line"), F.col("j").alias("k"), "v")
+    q = q.where("i is not null").select(each.alias("down"), part("j").alias("across"), F.lit(False).alias("left"), F.col("j").alias("line"), F.col("i").alias("k"), "v")
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _multiply_block(batches)
+
+    return p.union(q).groupBy("down", "across").applyInArrow(multiply, "i long, j long, v double")
 
 
 def cells_to_rows(cells: DataFrame, n_cols: int) -> DataFrame:
