@@ -109,6 +109,15 @@ def sliding_avg(
     return _flatten(agg, key, [_mean_of("_cents", "_n").alias("avg_temperature")])
 
 
+def sliding_of_sums(sums: DataFrame, panes: int, key: str = "sensor_id") -> DataFrame:
+    """``sliding_avg`` from the ``tumbling_sums`` of windows as long as its slide; each of its windows spans ``panes``."""
+    length = F.col("window_end") - F.col("window_start")
+    shifted = sums.select("window_start", length.alias("_slide"), key, "cents", "n", F.explode(F.sequence(F.lit(0), F.lit(panes - 1))).alias("_back"))
+    start = F.col("window_start") - F.col("_slide") * F.col("_back")
+    spans = shifted.select(start.alias("window_start"), (start + F.col("_slide") * panes).alias("window_end"), key, "cents", "n")
+    return mean_of_sums(spans.groupBy("window_start", "window_end", key).agg(F.sum("cents").alias("cents"), F.sum("n").alias("n")), key)
+
+
 def window_count_max(
     df: DataFrame,
     size: str = "30 seconds",
