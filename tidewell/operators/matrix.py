@@ -101,7 +101,7 @@ def _multiply_block(batches: Iterator[pa.RecordBatch], most: int = 1 << 20) -> I
     (rows, i, p_k, p), (columns, j, q_k, q) = sides
     order = np.argsort(q_k, kind="stable")
     j, q_k, q = j[order], q_k[order], q[order]
-    order = np.argsort(i, kind="stable")
+    order = np.lexsort((p_k, i))  # sums go by k, whatever order the cells come in
     i, p_k, p = i[order], p_k[order], p[order]
     first = np.searchsorted(q_k, p_k, "left")
     times = np.searchsorted(q_k, p_k, "right") - first
